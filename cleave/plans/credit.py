@@ -20,7 +20,7 @@ from cleave.functions.hashing import row_fingerprint_col
 from cleave.operators import splits
 from cleave.operators.filters import rule_filter
 from cleave.operators.preview import table_preview
-from cleave.operators.ranking import drop_input_columns, rank_within
+from cleave.operators.ranking import drop_input_columns, rank_within, seeded_shuffle
 from cleave.operators.stats import dataset_stats
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job, imported
 from cleave.plans.split_jobs import read_sides, write_sides
@@ -123,8 +123,6 @@ def credit_stratum_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def credit_seeded_shuffle(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable random order by the seeded hash of the fingerprint, seed 10."""
-    from cleave.operators.ranking import seeded_shuffle
-
     return seeded_shuffle(_credit(spark, root), SEED, name="position")
 
 
