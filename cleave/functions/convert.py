@@ -118,6 +118,21 @@ def declared_columns(df: DataFrame, schema: Sequence[tuple[str, str]]) -> list[t
     return out
 
 
+def can_fail(source: T.DataType, target: T.DataType) -> bool:
+    """Whether converting ``source`` to ``target`` can turn a present value into null."""
+    if source == target or isinstance(target, T.StringType):
+        return False
+    widening = {
+        T.ByteType: (T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType),
+        T.ShortType: (T.IntegerType, T.LongType, T.FloatType, T.DoubleType),
+        T.IntegerType: (T.LongType, T.FloatType, T.DoubleType),
+        T.LongType: (T.FloatType, T.DoubleType),
+        T.FloatType: (T.DoubleType,),
+        T.DecimalType: (T.DoubleType,),
+    }
+    return not isinstance(target, widening.get(type(source), ()))
+
+
 def cast_schema(df: DataFrame, schema: Sequence[tuple[str, str]], on_error: str = "null") -> DataFrame:
     """Keep the declared columns in declared order, each converted to its declared type.
 
@@ -139,9 +154,14 @@ def cast_schema(df: DataFrame, schema: Sequence[tuple[str, str]], on_error: str
 def failure_counts(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per declared column: its declared type and how many present values fail to convert."""
     decl = declared_columns(df, schema)
-    sums = df.agg(
-        *[F.count_if(failed(raw, conv)).alias(f"c{i}") for i, (_, raw, conv) in enumerate(decl)]
-    )
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def count(i: int, name: str, type_name: str, raw: Column, conv: Column) -> Column:
+        if not can_fail(types[name], parse_type(type_name)):
+            return F.lit(0).cast("bigint").alias(f"c{i}")
+        return F.count_if(failed(raw, conv)).alias(f"c{i}")
+
+    sums = df.agg(*[count(i, n, t, raw, conv) for i, ((n, t), (_, raw, conv)) in enumerate(zip(schema, decl))])
     entries = F.array(
         *[
             F.struct(

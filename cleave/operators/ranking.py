@@ -16,7 +16,9 @@ Two building blocks serve every positional method:
     is spread over many tasks.  Each row is tagged with its partition and its
     place inside the partition, and the sorted, tagged table is checkpointed to
     the shared folder so that every later pass sees exactly the same partitions
-    (this also survives lost executors).  A small *run table*, one row per
+    (this also survives lost executors).  The tagged table is cached while it
+    is checkpointed, so the sort runs once and the run table is computed from
+    two cached columns.  A small *run table*, one row per
     (partition, group) pair, at most partitions + groups rows, gives each run
     its offset inside the group; a window over it never holds more than one row
     per partition for a group.  The run table is broadcast when its row count
@@ -27,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,10 +114,13 @@ def rank_within(
         part.alias(pid),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(local),
     )
+    # The sort runs once: the eager checkpoint fills the cache and writes from it,
+    # and the run table reads only its few columns from the cache.
+    tagged.persist(StorageLevel.MEMORY_AND_DISK)
     frozen = tagged.checkpoint(eager=True)
 
     cnt, start, before, total = fresh_names(frozen, "cnt", "start", "before", "total")
-    runs = frozen.groupBy(pid, *key_names).agg(
+    runs = tagged.groupBy(pid, *key_names).agg(
         F.count(F.lit(1)).alias(cnt), F.min(local).alias(start)
     )
     group = Window.partitionBy(*key_names) if key_names else Window.partitionBy()
@@ -131,6 +137,7 @@ def rank_within(
     ).persist()
     stats = runs.agg(F.count(F.lit(1)).alias("runs"), F.sum(cnt).alias("rows")).first()
     n_runs, n_rows = int(stats["runs"]), int(stats["rows"] or 0)
+    tagged.unpersist()
 
     r_pid = fresh_name(frozen.columns + runs.columns, "rpid")
     r_keys = [fresh_name(frozen.columns + runs.columns + [r_pid], f"rkey{i}") for i in range(len(key_names))]
