@@ -1,8 +1,9 @@
 """Previews and pages of a table.
 
 ``table_preview`` shows the first ``n`` rows column by column: one output row
-per input column with its type and its values as text, aligned by row.  The
-first rows are taken with a top-k over the ordering (bounded by ``n``), then
+per input column with its type and its values as text, aligned by row.  In
+input order only the files holding the first ``n`` rows are read; under any
+other order the first rows are a top-k (bounded by ``n``).  The rows are then
 flattened with ``unpivot``; values are gathered as (row, value) structs so
 that nulls survive the gathering.
 
@@ -17,21 +18,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleave.config import fresh_name
 from cleave.functions.hashing import column
-from cleave.operators.ranking import INPUT_FILE, INPUT_ROW, rank_within
+from cleave.operators.ranking import INPUT_FILE, INPUT_ROW, first_in_input_order, rank_within
 
 # Deepest row (offset + page size) served by a top-k; deeper pages use the row index.
 TOP_K_ROWS = 100_000
 
 
-def _text(col: Column, data_type) -> Column:
-    return col.cast("string")
-
-
 def table_preview(
     df: DataFrame,
     n: int,
@@ -47,17 +44,16 @@ def table_preview(
     if n < 0:
         raise ValueError("preview size must be at least 0")
     cols = [c for c in df.columns if c not in (INPUT_FILE, INPUT_ROW)]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    row = fresh_name(df, "row")
+    texts = [column(c).cast("string").alias(f"v{i}") for i, c in enumerate(cols)]
     if order_by is None:
         if INPUT_FILE not in df.columns:
             raise ValueError("give order_by, or scan with with_position=True for input order")
-        order_by = [F.col(INPUT_FILE).asc(), F.col(INPUT_ROW).asc()]
-    types = {f.name: f.dataType for f in df.schema.fields}
-    row = fresh_name(df, "row")
-    top = df.orderBy(*order_by).limit(n) if n > 0 else df.limit(0)
-    numbered = top.select(
-        F.row_number().over(_window(order_by)).alias(row),
-        *[_text(column(c), types[c]).alias(f"v{i}") for i, c in enumerate(cols)],
-    )
+        numbered = first_in_input_order(df, n, row).select(row, *texts)
+    else:
+        top = df.orderBy(*order_by).limit(n) if n > 0 else df.limit(0)
+        numbered = top.select(F.row_number().over(Window.orderBy(*order_by)).alias(row), *texts)
     long = numbered.unpivot(row, [f"v{i}" for i in range(len(cols))], "slot", "value")
     gathered = long.groupBy("slot").agg(
         F.array_sort(F.collect_list(F.struct(F.col(row), F.col("value")))).alias("cells")
@@ -65,9 +61,7 @@ def table_preview(
     values = F.transform("cells", lambda c: c["value"])
     if null_text is not None:
         values = F.transform("cells", lambda c: F.coalesce(c["value"], F.lit(null_text)))
-    meta = [
-        (i + 1, c, types[c].simpleString()) for i, c in enumerate(cols)
-    ]
+    meta = [(i + 1, c, types[c].simpleString()) for i, c in enumerate(cols)]
     names = df.sparkSession.createDataFrame(meta, "position int, column_name string, spark_type string").withColumn(
         "slot", F.concat(F.lit("v"), (F.col("position") - 1).cast("string"))
     )
@@ -82,12 +76,6 @@ def table_preview(
     return out
 
 
-def _window(order_by):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order_by)
-
-
 def paginate(
     df: DataFrame,
     order_by: Sequence[Column],

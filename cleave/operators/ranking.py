@@ -85,6 +85,28 @@ def input_position(df: DataFrame, name: str = "position") -> tuple[DataFrame, in
     return out, total
 
 
+def first_in_input_order(df: DataFrame, n: int, name: str = "position") -> DataFrame:
+    """The first ``n`` rows in input order, with their 0-based position.
+
+    Rows per file come from a metadata-only count; only the files whose offset
+    is below ``n`` (at most ``n`` of them) are then read, by a file filter that
+    Spark applies before scanning.
+    """
+    n_col, off_col = fresh_names(df, "n", "offset")
+    per_file = df.groupBy(INPUT_FILE).agg(F.count(F.lit(1)).alias(n_col))
+    ordered = Window.orderBy(INPUT_FILE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select(
+        INPUT_FILE, F.coalesce(F.sum(n_col).over(ordered), F.lit(0)).cast("long").alias(off_col)
+    )
+    head = offsets.where(F.col(off_col) < F.lit(n)).collect()
+    if not head:
+        return df.limit(0).withColumn(name, F.lit(None).cast("long"))
+    by_file = F.create_map(*[x for r in head for x in (F.lit(r[INPUT_FILE]), F.lit(r[off_col]))])
+    position = F.element_at(by_file, F.col(INPUT_FILE)) + F.col(INPUT_ROW)
+    picked = df.where(F.col(INPUT_FILE).isin([r[INPUT_FILE] for r in head]))
+    return picked.withColumn(name, position).where(F.col(name) < F.lit(n))
+
+
 def rank_within(
     df: DataFrame,
     order_by: Sequence[Column],

@@ -195,7 +195,7 @@ def rule_split(
 
     ``rule_sql`` is any Spark SQL predicate over the columns.  With
     ``distinct_rest=True`` side B keeps each distinct remaining row once
-    (the platform's original form); side A always keeps repeats.
+    (the set-difference form); side A always keeps repeats.
     """
     _check_side_col(df, side_col)
     rule = F.expr(rule_sql) if isinstance(rule_sql, str) else rule_sql

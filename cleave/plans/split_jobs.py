@@ -12,6 +12,7 @@ write both sides.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,3 +107,39 @@ def split_job(
     a = spark.read.parquet(output_path_a).count()
     b = spark.read.parquet(output_path_b).count()
     return SideCounts(a, b)
+
+
+def parse_split_spec(config: str) -> tuple[str, dict]:
+    """The one method and its parameters of a stored split spec ``{method: {parameters}}``.
+
+    Raises ``ValueError`` for anything but one known method with a parameter object.
+    """
+    try:
+        spec = json.loads(config.strip())
+    except (ValueError, AttributeError) as bad:
+        raise ValueError("the spec is not valid JSON") from bad
+    if not isinstance(spec, dict) or len(spec) != 1:
+        raise ValueError("a split spec holds exactly one method")
+    (method, params), = spec.items()
+    if method not in METHODS or not isinstance(params, dict):
+        raise ValueError(f"unknown split method {method!r}")
+    return method, params
+
+
+def split_job_from_spec(spark: SparkSession, config: str, single_file: bool = False) -> SideCounts:
+    """Run one stored split spec: read its input, apply its method, write both outputs."""
+    method, p = parse_split_spec(config)
+    params = {k: p[k] for k in ("percent", "seed", "rule_sql", "field") if p.get(k) is not None}
+    if method == "sort_split":
+        params["order"] = p.get("order")
+    if method == "percent_random" and "field" in params:
+        params.pop("field")
+    return split_job(
+        spark,
+        method,
+        p.get("input_path"),
+        p.get("output_path_a"),
+        p.get("output_path_b"),
+        single_file=single_file,
+        **params,
+    )

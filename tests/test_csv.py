@@ -14,7 +14,7 @@ from cleave.sources.csv import lines_to_parquet, lines_to_rows
 from cleave.streaming.csv_lines import convert_line_stream
 from cleave.streaming.sources import run_to_end, stream_folder
 from conftest import tables
-from csv_reference import convert
+from csv_expected import convert
 
 # Made-up upload lines with the awkward cases: BOM, CR, blank first line,
 # quotes, doubled quotes, short and long records.
@@ -39,7 +39,7 @@ def test_built_lines(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_uploads_match_reference(spark, scale):
+def test_uploads_match_plain_python(spark, scale):
     root = tables(scale)
     rows = [(r["file_name"], r["line_no"], r["line"]) for r in pq.read_table(f"{root}/upload_lines.parquet").to_pylist()]
     want_rows, want_stats = convert(rows)

@@ -122,3 +122,18 @@ def test_paginate_edges_and_deep_pages(spark):
     assert empty.count() == 0
     first = paginate(spark.range(5), [F.col("id")], page_num=-3, page_size=2).collect()
     assert [r["id"] for r in first] == [0, 1] and first[0]["page_num"] == 1
+
+
+def test_split_job_from_spec(spark, scratch):
+    import json
+
+    from cleave.plans.split_jobs import split_job_from_spec
+
+    src = f"{tables('sf0.001')}/{LOAN}"
+    spec = json.dumps({"percent_layered_random": {"input_path": src, "percent": 0.2, "seed": 10, "rule_sql": "_c0 = 31",
+                                                   "order": 0, "field": "Target", "output_path_a": f"{scratch}/a",
+                                                   "output_path_b": f"{scratch}/b"}})
+    counts = split_job_from_spec(spark, spec)
+    assert counts.a + counts.b == spark.read.parquet(src).count()
+    with pytest.raises(ValueError):
+        split_job_from_spec(spark, '{"a": {}, "b": {}}')
