@@ -156,10 +156,13 @@ def rank_within(
         ).alias(before),
         F.sum(cnt).over(group).alias(total),
         cnt,
-    ).persist()
+    )
+    # The run table is checkpointed too: once the cache is dropped it must not be
+    # recomputed from the plan, whose sort would sample new range bounds.
+    runs = runs.checkpoint(eager=True)
+    tagged.unpersist()
     stats = runs.agg(F.count(F.lit(1)).alias("runs"), F.sum(cnt).alias("rows")).first()
     n_runs, n_rows = int(stats["runs"]), int(stats["rows"] or 0)
-    tagged.unpersist()
 
     r_pid = fresh_name(frozen.columns + runs.columns, "rpid")
     r_keys = [fresh_name(frozen.columns + runs.columns + [r_pid], f"rkey{i}") for i in range(len(key_names))]
