@@ -84,10 +84,7 @@ def import_cast_strict(spark: SparkSession, root: str) -> DataFrame:
 def import_and_register_credit(spark: SparkSession, root: str) -> DataFrame:
     """Import the credit table, then record its row and column counts as ready."""
     base = job_dir(spark, "register")
-    import_and_register(spark, _credit(spark, root), CREDIT_SCHEMA, f"{base}/data", f"{base}/registry", 1)
-    return spark.read.parquet(f"{base}/registry").select(
-        F.col("num_row").cast("bigint"), F.col("num_column").cast("int")
-    )
+    return import_and_register(spark, _credit(spark, root), CREDIT_SCHEMA, f"{base}/data", f"{base}/registry", 1)
 
 
 # Row-level operators

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cleave.functions.convert import cast_schema, failure_counts
+from cleave.sources.jdbc import JdbcSource, jdbc_scan
 from cleave.sources.parquet import parquet_sink
 
 # The credit table's declared import schema: (field, Spark type), in order.
@@ -93,6 +94,31 @@ def import_job(
     return ImportResult(int(obs.get["num_row"]), len(out.columns))
 
 
+def import_from_database(
+    spark: SparkSession,
+    db_type: str,
+    url: str,
+    user: str,
+    password: str,
+    table: str,
+    schema: Sequence[tuple[str, str]],
+    dest_path: str,
+    partition_by: str | None = None,
+    num_partitions: int | None = None,
+    strict: bool = False,
+) -> ImportResult:
+    """Import the declared columns of a MySQL or Oracle table into ``dest_path``.
+
+    The columns are read in declared order (names quoted for the dialect), in
+    parallel ranges of ``partition_by`` when given, then converted and written
+    as one Parquet dataset replacing the destination.
+    """
+    source = JdbcSource(db_type, url, user, password)
+    names = [name for name, _ in schema]
+    df = jdbc_scan(spark, source, table, names, partition_by, num_partitions)
+    return import_job(df, schema, dest_path, strict=strict)
+
+
 def register_import(
     spark: SparkSession,
     result: ImportResult,
@@ -129,5 +155,5 @@ def import_and_register(
 ) -> DataFrame:
     """Import, then mark the dataset ready with its counts, only once the write succeeded."""
     result = import_job(source, schema, dest_path)
-    register_import(spark, result, registry_path, data_id, dest_path)
-    return spark.createDataFrame([(result.num_row, result.num_column)], "num_row bigint, num_column int")
+    record = register_import(spark, result, registry_path, data_id, dest_path)
+    return record.select(F.col("num_row").cast("bigint"), F.col("num_column").cast("int"))

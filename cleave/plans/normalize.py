@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleave.functions.convert import cast_schema
-from cleave.functions.typemap import suggest_type
+from cleave.functions.typemap import suggest_type, suggest_type_value
 
 UNSUPPORTED_CHOICES = ("keep", "drop", "error")
 
@@ -46,6 +46,17 @@ def suggested_schema(catalog: DataFrame, source_id: int, schema_name: str | None
     return list(seen.items())
 
 
+def suggested_from_jdbc_metadata(df: DataFrame, dialect: str) -> list[tuple[str, str | None]]:
+    """Suggestions from the source type names and scales that a JDBC read keeps in field metadata."""
+    out = []
+    for f in df.schema.fields:
+        meta = f.metadata or {}
+        type_name = meta.get("jdbcClientType") or meta.get("typeName")
+        scale = meta.get("scale")
+        out.append((f.name, suggest_type_value(dialect, type_name, scale) if type_name else None))
+    return out
+
+
 def normalize_types(
     df: DataFrame,
     suggested: list[tuple[str, str | None]],
