@@ -107,6 +107,21 @@ def first_in_input_order(df: DataFrame, n: int, name: str = "position") -> DataF
     return picked.withColumn(name, position).where(F.col(name) < F.lit(n))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than task slots over all slots.
+
+    The sort keys (fingerprints and seeded hashes) are computed twice, once to
+    sample range bounds and once to shuffle; a table stored as one or two
+    files would do both in one or two tasks.  The check lists input files on
+    the driver and runs no job.  Inputs of many files are left alone, so this
+    never adds a shuffle to a big job.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < slots:
+        return df.repartition(slots)
+    return df
+
+
 def rank_within(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -115,16 +130,20 @@ def rank_within(
     rank_col: str = "rank",
     size_col: str | None = None,
     base: int = 1,
+    spread: bool = True,
 ) -> tuple[DataFrame, int]:
     """Add each row's rank within its group under ``order_by``; return (frame, rows).
 
     ``order_by`` should be a total order (end it with a unique tie-break) for a
     repeatable result; tied rows still get distinct, gap-free ranks.  ``base``
     is the rank of the first row (1 for ranks, 0 for positions).  A null group
-    value forms a group of its own.
+    value forms a group of its own.  ``spread=False`` skips
+    :func:`spread_small_input` for a caller that has already spread its input.
     """
     spark = df.sparkSession
     shared_dir(spark)
+    if spread:
+        df = spread_small_input(df)
     keys = [F.col(p) if isinstance(p, str) else p for p in partition_by]
     key_names = [fresh_name(df, f"group{i}") for i in range(len(keys))]
     work = df.select("*", *[k.alias(n) for k, n in zip(keys, key_names)]) if keys else df
@@ -210,6 +229,7 @@ def seeded_shuffle(df: DataFrame, seed: int, key: Column | None = None, name: st
     The order is by the seeded hash of ``key`` (the row fingerprint by default),
     then the key itself, so it does not depend on partitioning.
     """
+    df = spread_small_input(df)
     k = key if key is not None else row_fingerprint_col(df)
     key_name = fresh_name(df, "key")
     keyed = df.withColumn(key_name, k)
@@ -218,5 +238,6 @@ def seeded_shuffle(df: DataFrame, seed: int, key: Column | None = None, name: st
         [seeded_hash(seed, F.col(key_name)).asc(), F.col(key_name).asc()],
         rank_col=name,
         base=0,
+        spread=False,
     )
     return out.drop(key_name)

@@ -35,6 +35,7 @@ from cleave.operators.ranking import (
     drop_input_columns,
     input_position,
     rank_within,
+    spread_small_input,
 )
 
 # Pass as ``order_by`` to use the order of a Parquet scan: file path, then row in file.
@@ -163,18 +164,21 @@ def percent_layered_random(
     """
     _check_side_col(df, side_col)
     fields = [field] if isinstance(field, str) else list(field)
+    df = spread_small_input(df)
     k = key if key is not None else row_fingerprint_col(drop_input_columns(df))
     key_name = fresh_name(df, "key")
     keyed = df.withColumn(key_name, k)
     order = [seeded_hash(seed, F.col(key_name)).asc(), F.col(key_name).asc()]
     base_cols = [c for c in df.columns if c not in (INPUT_FILE, INPUT_ROW)]
-    return _layered(keyed, percent, fields, order, base_cols, side_col)
+    return _layered(keyed, percent, fields, order, base_cols, side_col, spread=False)
 
 
-def _layered(df, percent, fields, order, base_cols, side_col):
+def _layered(df, percent, fields, order, base_cols, side_col, spread=True):
     check_percent(percent)
     rank, size = fresh_name(df, "rank"), fresh_name(df, "size")
-    ranked, _ = rank_within(df, order, [column(f) for f in fields], rank_col=rank, size_col=size)
+    ranked, _ = rank_within(
+        df, order, [column(f) for f in fields], rank_col=rank, size_col=size, spread=spread
+    )
     cond = F.col(rank) <= quota_col(F.col(size), percent)
     return ranked.select(*[column(c) for c in base_cols], _side(cond, side_col))
 
@@ -230,7 +234,7 @@ def sort_split(
     keys = [column(f) if isinstance(f, str) else f for f in fields]
     primary = [k.asc_nulls_first() if order == 1 else k.desc_nulls_last() for k in keys]
     base_cols = [c for c in df.columns if c not in (INPUT_FILE, INPUT_ROW)]
-    work = df
+    work = df = spread_small_input(df)
     if tie_break is None:
         tb = fresh_name(df, "tie")
         work = df.withColumn(tb, row_fingerprint_col(drop_input_columns(df)))
@@ -239,6 +243,6 @@ def sort_split(
         ties = _orders(tie_break)
     check_percent(percent)
     pos = fresh_name(work, "pos")
-    ranked, n = rank_within(work, primary + ties, rank_col=pos, base=0)
+    ranked, n = rank_within(work, primary + ties, rank_col=pos, base=0, spread=False)
     k = quota(n, percent)
     return ranked.select(*[column(c) for c in base_cols], _side(F.col(pos) < F.lit(k), side_col))
