@@ -66,8 +66,11 @@ def text_to_integral(col: Column, target: T.DataType) -> Column:
 
 
 def text_to_date(col: Column) -> Column:
+    # Year 0000 has no calendar day (1 BC is followed by AD 1), so it is impossible too.
+    year_zero = F.substring(col, 1, 4) == "0000"
     return (
-        F.when(col.rlike(YEAR_TEXT), F.try_to_date(F.concat(col, F.lit("-01-01")), "yyyy-MM-dd"))
+        F.when(year_zero, F.lit(None).cast("date"))
+        .when(col.rlike(YEAR_TEXT), F.try_to_date(F.concat(col, F.lit("-01-01")), "yyyy-MM-dd"))
         .when(col.rlike(DAY_TEXT), F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"))
     )
 

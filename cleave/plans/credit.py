@@ -346,3 +346,48 @@ SELECT column_name, declared_type, failed_values FROM (VALUES
           AND TRY_STRPTIME(substr(year1, 1, 10), '%Y-%m-%d') IS NOT NULL AND substr(year1, 1, 4) <> '0000'), false)))
 ) AS t(column_name, declared_type, failed_values)
 """
+
+# White space trimmed before numbers are read from text.
+_WS = "E' \\t\\n\\r\\x0B\\f'"
+
+# The credit table converted to its declared schema by the import rules.
+CREDIT_IMPORT_SQL = f"""
+SELECT id, Target, AccountStatus, DurationInMonth, CreditHistory, Purpose,
+       CAST(CreditAmount AS DOUBLE) AS CreditAmount, SavingsAccount, Employment,
+       CASE WHEN regexp_full_match(trim(InstallmentRate, {_WS}), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(InstallmentRate, {_WS}) AS DOUBLE) END AS InstallmentRate,
+       PersonalStatus, OtherDebtors, CAST(PresentResidenceSince AS DOUBLE) AS PresentResidenceSince, Property,
+       CASE WHEN regexp_full_match(trim(Age, {_WS}), '[+-]?[0-9]+(\\.[0-9]+)?')
+            THEN TRY_CAST(regexp_extract(trim(Age, {_WS}), '^[+-]?[0-9]+') AS INTEGER) END AS Age,
+       OtherInstallmentPlans, Housing, CAST(NumberOfCreditsInBank AS DOUBLE) AS NumberOfCreditsInBank, Job,
+       CAST(NumberOfPeopleMaintenance AS DOUBLE) AS NumberOfPeopleMaintenance, Telephone, ForeignWorker,
+       CASE WHEN substr(year1, 1, 4) = '0000' THEN NULL
+            WHEN regexp_full_match(year1, '[0-9]{{4}}') THEN TRY_CAST(year1 || '-01-01' AS DATE)
+            WHEN regexp_full_match(year1, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?')
+            THEN TRY_CAST(substr(year1, 1, 10) AS DATE) END AS year1
+FROM loan_applications
+"""
+
+IMPORT_LOAN_APPLICATIONS_SQL = CREDIT_IMPORT_SQL
+
+_RAW_KEYED = f"""
+SELECT *, {CREDIT_FINGERPRINT_SQL} AS raw_fp, {CREDIT_SEEDED_HASH_SQL} AS raw_h FROM loan_applications
+"""
+
+IMPORT_THEN_LAYERED_SPLIT_SQL = f"""
+SELECT * EXCLUDE (raw_fp, raw_h),
+       CASE WHEN row_number() OVER (PARTITION BY Target ORDER BY raw_h, raw_fp)
+                 <= floor(count(*) OVER (PARTITION BY Target) * 0.2) THEN 'a' ELSE 'b' END AS side
+FROM ({CREDIT_IMPORT_SQL.replace("FROM loan_applications", ", raw_fp, raw_h FROM (" + _RAW_KEYED + ")")})
+"""
+
+IMPORT_THEN_SORT_SPLIT_SQL = f"""
+SELECT * EXCLUDE (raw_fp, raw_h),
+       CASE WHEN row_number() OVER (ORDER BY CreditAmount DESC NULLS LAST, raw_fp)
+                 <= floor(count(*) OVER () * 0.1) THEN 'a' ELSE 'b' END AS side
+FROM ({CREDIT_IMPORT_SQL.replace("FROM loan_applications", ", raw_fp, raw_h FROM (" + _RAW_KEYED + ")")})
+"""
+
+IMPORT_AND_REGISTER_SQL = """
+SELECT count(*)::BIGINT AS num_row, 23::INTEGER AS num_column FROM loan_applications
+"""
