@@ -20,7 +20,7 @@ from cleave.functions.hashing import row_fingerprint_col
 from cleave.operators import splits
 from cleave.operators.filters import rule_filter
 from cleave.operators.preview import table_preview
-from cleave.operators.ranking import drop_input_columns, rank_within, seeded_shuffle
+from cleave.operators.ranking import rank_within, seeded_shuffle
 from cleave.operators.stats import dataset_stats
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job, imported
 from cleave.plans.split_jobs import read_sides, write_sides
@@ -40,10 +40,6 @@ def _credit(spark: SparkSession, root: str, with_position: bool = False) -> Data
     return read_table(spark, root, TABLE, with_position)
 
 
-def _fingerprint(df: DataFrame):
-    return row_fingerprint_col(drop_input_columns(df))
-
-
 def _written(spark: SparkSession, name: str, labelled: DataFrame) -> DataFrame:
     """Write both sides of a labelled frame and return them read back."""
     base = job_dir(spark, name)
@@ -245,12 +241,12 @@ def import_then_sort_split(spark: SparkSession, root: str) -> DataFrame:
 # after the tables.  Tests run them next to the Spark queries.
 
 _CREDIT_COLUMNS = [name for name, _ in CREDIT_SCHEMA]
-_RAW_TEXT = {"DurationInMonth", "CreditAmount", "PresentResidenceSince", "NumberOfCreditsInBank", "NumberOfPeopleMaintenance"}
+_NUMERIC_COLUMNS = {"DurationInMonth", "CreditAmount", "PresentResidenceSince", "NumberOfCreditsInBank", "NumberOfPeopleMaintenance"}
 
 # The row fingerprint: MD5 of the 23 values joined by '_', with 'None' for null.
 CREDIT_FINGERPRINT_SQL = "md5(concat_ws('_', {}))".format(
     ", ".join(
-        f"coalesce({c}::varchar, 'None')" if c in _RAW_TEXT else f"coalesce({c}, 'None')" for c in _CREDIT_COLUMNS
+        f"coalesce({c}::varchar, 'None')" if c in _NUMERIC_COLUMNS else f"coalesce({c}, 'None')" for c in _CREDIT_COLUMNS
     )
 )
 
