@@ -137,3 +137,16 @@ def test_split_job_from_spec(spark, scratch):
     assert counts.a + counts.b == spark.read.parquet(src).count()
     with pytest.raises(ValueError):
         split_job_from_spec(spark, '{"a": {}, "b": {}}')
+
+
+def test_retention_cutoff_ignores_session_time_zone(spark):
+    from cleave.plans import registry
+
+    root = tables("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = registry.expired_upload_cleanup(spark, root).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == registry.expired_upload_cleanup(spark, root).count()
