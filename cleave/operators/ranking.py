@@ -36,8 +36,9 @@ from pyspark.sql import functions as F
 from cleave.config import fresh_name, fresh_names, shared_dir
 from cleave.functions.hashing import column, row_fingerprint_col, seeded_hash
 
-# Largest run or file table that is broadcast; bigger ones are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+# Largest run, file or width table that is broadcast (about 30 MB at most);
+# bigger ones are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 # Helper columns that ``parquet_scan(..., with_position=True)`` adds.
 INPUT_FILE = "_cleave_input_file"
