@@ -109,7 +109,7 @@ def first_in_input_order(df: DataFrame, n: int, name: str = "position") -> DataF
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than task slots over all slots.
+    """Spread an input stored in fewer files than task slots over all slots.
 
     The sort keys (fingerprints and seeded hashes) are computed twice, once to
     sample range bounds and once to shuffle; a table stored as one or two

@@ -51,10 +51,20 @@ def test_split_job_refuses_bad_spec(spark, scratch):
         split_job(spark, "coin_flip", src, f"{scratch}/a", f"{scratch}/b", percent=0.3)
 
 
-def test_sort_split_sides_written_in_split_order(spark):
-    root = tables("sf0.001")
-    out = credit.credit_sort_split_desc(spark, root).where("side = 'a'")
-    assert out.count() > 0
+def test_sort_split_sides_written_in_split_order(spark, scratch):
+    import glob
+
+    src = f"{tables('sf0.01')}/{LOAN}"
+    split_job(spark, "sort_split", src, f"{scratch}/a", f"{scratch}/b", percent=0.35, field="CreditAmount", order=1)
+    for side in ("a", "b"):
+        values = []
+        for f in sorted(glob.glob(f"{scratch}/{side}/part-*.parquet")):
+            values.extend(pq.read_table(f, columns=["CreditAmount"]).column("CreditAmount").to_pylist())
+        keyed = [(v is not None, v if v is not None else 0) for v in values]
+        assert keyed == sorted(keyed), side
+    a_max = max(v for v in pq.read_table(f"{scratch}/a").column("CreditAmount").to_pylist() if v is not None)
+    b_min = min(v for v in pq.read_table(f"{scratch}/b").column("CreditAmount").to_pylist() if v is not None)
+    assert a_max <= b_min
 
 
 def test_import_and_register(spark, scratch):
