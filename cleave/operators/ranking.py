@@ -114,11 +114,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     The sort keys (fingerprints and seeded hashes) are computed twice, once to
     sample range bounds and once to shuffle; a table stored as one or two
     files would do both in one or two tasks.  The check lists input files on
-    the driver and runs no job.  Inputs of many files are left alone, so this
+    the driver and runs no job.  Inputs of many files, and inputs that are not
+    files (a partitioned JDBC read, a checkpoint), are left alone, so this
     never adds a shuffle to a big job.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < slots:
+    if 0 < len(df.inputFiles()) < slots:
         return df.repartition(slots)
     return df
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cleave.functions.convert import cast_schema, failure_counts
+from cleave.operators.ranking import spread_small_input
 from cleave.sources.jdbc import JdbcSource, jdbc_scan
 from cleave.sources.parquet import parquet_sink
 
@@ -88,7 +89,7 @@ def import_job(
     """Import ``source`` into ``dest_path``, replacing it; return rows and columns written."""
     if strict:
         check_strict(source, schema)
-    out = imported(source, schema)
+    out = imported(spread_small_input(source), schema)
     obs = Observation("import")
     parquet_sink(out.observe(obs, F.count(F.lit(1)).alias("num_row")), dest_path)
     return ImportResult(int(obs.get["num_row"]), len(out.columns))

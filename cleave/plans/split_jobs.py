@@ -3,8 +3,9 @@
 ``write_sides`` writes side A and side B of a labelled frame as two Parquet
 datasets without the side column, each replacing its destination.  The frame
 is filtered twice rather than cached: positional labels come from a
-checkpointed table that is cheap to re-read, and hash or rule labels are a
-map-only pass over the input.
+checkpointed table that is cheap to re-read (and already in split order), and
+hash or rule labels are a map-only pass over the input, spread over all task
+slots when the input is only one or two files.
 
 ``split_job`` runs a whole split from its parameters: read, apply one method,
 write both sides.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleave.operators import splits
-from cleave.operators.ranking import drop_input_columns
+from cleave.operators.ranking import drop_input_columns, spread_small_input
 from cleave.sources.parquet import parquet_scan, parquet_sink
 
 METHODS = (
@@ -48,6 +49,7 @@ def write_sides(
     """Write the two sides of ``labelled`` to ``path_a`` and ``path_b``, replacing both."""
     if len({path_a, path_b}) != 2:
         raise ValueError("the two output paths must differ")
+    labelled = spread_small_input(labelled)
     for side, path in (("a", path_a), ("b", path_b)):
         part = labelled.where(F.col(side_col) == F.lit(side)).drop(side_col)
         parquet_sink(part, path, single_file=single_file)
