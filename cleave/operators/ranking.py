@@ -148,9 +148,15 @@ def rank_within(
         df = spread_small_input(df)
     keys = [F.col(p) if isinstance(p, str) else p for p in partition_by]
     key_names = [fresh_name(df, f"group{i}") for i in range(len(keys))]
-    work = df.select("*", *[k.alias(n) for k, n in zip(keys, key_names)]) if keys else df
+    salt = fresh_name(df.columns + key_names, "salt")
+    # The row tag ends every sort key, so that even a third of the table made of
+    # identical copies gets range bounds inside it and spreads over many tasks;
+    # copies are interchangeable, so which copy takes which rank does not matter.
+    work = df.select(
+        "*", *[k.alias(n) for k, n in zip(keys, key_names)], F.monotonically_increasing_id().alias(salt)
+    )
     pid, local = fresh_names(work, "pid", "local")
-    ordered = work.sort(*[F.col(n).asc_nulls_first() for n in key_names], *order_by)
+    ordered = work.sort(*[F.col(n).asc_nulls_first() for n in key_names], *order_by, F.col(salt).asc())
     part = F.spark_partition_id()
     tagged = ordered.select(
         "*",

@@ -73,3 +73,15 @@ def test_percent_layered_input_order_matches_brute_force(spark):
     want = collections.Counter(tuple(rows[p].values()) for p in a_positions)
     got = collections.Counter(tuple(r)[:-1] for r in out.where("side = 'a'").collect())
     assert got == want
+
+
+def test_a_third_of_identical_copies_spreads_over_tasks(spark):
+    # A third of the rows are one repeated row; the range sort must still split them.
+    copies = [(7, "same", 1)] * 3000
+    others = [(i, f"v{i}", i % 5) for i in range(6000)]
+    df = spark.createDataFrame(copies + others, "id int, t string, v int").repartition(8)
+    out, n = rank_within(df, [F.col("v").asc(), F.col("t").asc()], rank_col="r", base=0)
+    sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert n == 9000 and sum(sizes) == 9000
+    assert max(sizes) < 2400
+    assert sorted(r["r"] for r in out.collect()) == list(range(9000))
