@@ -160,3 +160,21 @@ def test_retention_cutoff_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == registry.expired_upload_cleanup(spark, root).count()
+
+
+def test_keyword_search_is_literal_and_ignores_case(spark):
+    from cleave.operators.filters import keyword_filter
+
+    df = spark.createDataFrame(
+        [(1, 1, "loan_2020"), (2, 1, "LOAN 100%"), (3, 1, "lo_n"), (4, 2, "loan"), (5, 1, "ÉTUDE Prêt"), (6, 1, None)],
+        "data_id int, user_id int, name string",
+    )
+
+    def ids(word):
+        return sorted(r["data_id"] for r in keyword_filter(df, "name", word, equals={"user_id": 1}).collect())
+
+    assert ids("LOAN") == [1, 2]
+    assert ids("lo_n") == [3]
+    assert ids("0%") == [2]
+    assert ids("étude") == [5]
+    assert ids(None) == [1, 2, 3, 5, 6]
