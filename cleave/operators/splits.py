@@ -156,15 +156,18 @@ def percent_layered_random(
     seed: int,
     key: Column | None = None,
     side_col: str = "side",
+    spread: bool = True,
 ) -> DataFrame:
     """Exactly ``floor(n * p)`` rows of each stratum go to A, picked by ``seed``.
 
     Rows are ranked within their stratum by the seeded hash of ``key`` (the row
     fingerprint by default), then by the key; the first quota go to A.
+    ``spread=False`` is for callers that already spread a small input.
     """
     _check_side_col(df, side_col)
     fields = [field] if isinstance(field, str) else list(field)
-    df = spread_small_input(df)
+    if spread:
+        df = spread_small_input(df)
     k = key if key is not None else row_fingerprint_col(drop_input_columns(df))
     key_name = fresh_name(df, "key")
     keyed = df.withColumn(key_name, k)
@@ -220,12 +223,14 @@ def sort_split(
     order: int = 1,
     tie_break: Sequence[Column | str] | None = None,
     side_col: str = "side",
+    spread: bool = True,
 ) -> DataFrame:
     """A is the first ``floor(N * p)`` rows by ``field``; B is the rest.
 
     ``order=1`` sorts ascending with NULLs first, ``order=0`` descending with
     NULLs last.  ``tie_break`` (ascending; the row fingerprint by default)
     decides membership among rows tied on the field at the cut.
+    ``spread=False`` is for callers that already spread a small input.
     """
     _check_side_col(df, side_col)
     if order not in (0, 1):
@@ -234,7 +239,7 @@ def sort_split(
     keys = [column(f) if isinstance(f, str) else f for f in fields]
     primary = [k.asc_nulls_first() if order == 1 else k.desc_nulls_last() for k in keys]
     base_cols = [c for c in df.columns if c not in (INPUT_FILE, INPUT_ROW)]
-    work = df = spread_small_input(df)
+    work = df = spread_small_input(df) if spread else df
     if tie_break is None:
         tb = fresh_name(df, "tie")
         work = df.withColumn(tb, row_fingerprint_col(drop_input_columns(df)))
