@@ -27,10 +27,11 @@ Two building blocks serve every positional method:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cleave.config import fresh_name, fresh_names, shared_dir
@@ -185,10 +186,12 @@ def rank_within(
         cnt,
     )
     # The run table is checkpointed too: once the cache is dropped it must not be
-    # recomputed from the plan, whose sort would sample new range bounds.
-    runs = runs.checkpoint(eager=True)
+    # recomputed from the plan, whose sort would sample new range bounds.  Its
+    # size and the row total are observed while it is written.
+    sizes = Observation(f"runs-{uuid.uuid4().hex}")
+    runs = runs.observe(sizes, F.count(F.lit(1)).alias("runs"), F.sum(cnt).alias("rows")).checkpoint(eager=True)
     tagged.unpersist()
-    stats = runs.agg(F.count(F.lit(1)).alias("runs"), F.sum(cnt).alias("rows")).first()
+    stats = sizes.get
     n_runs, n_rows = int(stats["runs"]), int(stats["rows"] or 0)
 
     r_pid = fresh_name(frozen.columns + runs.columns, "rpid")

@@ -14,6 +14,7 @@ write has succeeded.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -90,7 +91,7 @@ def import_job(
     if strict:
         check_strict(source, schema)
     out = imported(spread_small_input(source), schema)
-    obs = Observation("import")
+    obs = Observation(f"import-{uuid.uuid4().hex}")
     parquet_sink(out.observe(obs, F.count(F.lit(1)).alias("num_row")), dest_path)
     return ImportResult(int(obs.get["num_row"]), len(out.columns))
 

@@ -21,6 +21,7 @@ and reports the rows written per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -170,7 +171,7 @@ def import_matching_tables(
         df = spark.read.format("jdbc").options(
             url=source.url, dbtable=quote_name(source.dialect, name), **source.properties()
         ).load()
-        obs = Observation(f"import-{name}")
+        obs = Observation(f"import-{uuid.uuid4().hex}")
         parquet_sink(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{dest_root.rstrip('/')}/{name}")
         results.append((name, int(obs.get["n"])))
     return spark.createDataFrame(results, "table_name string, num_row bigint")
