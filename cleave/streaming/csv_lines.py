@@ -61,11 +61,11 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _emit(file_name: str, recs: list[list], width: int) -> list[list]:
-    out = []
-    for rec in recs:
-        line_no, values = rec[0], rec[2:]
-        out.append([file_name, line_no] + [values[i] if i < width else None for i in range(SHOWN_COLUMNS)])
+def _shown(file_name: str, recs: pd.DataFrame, width: int) -> pd.DataFrame:
+    """Rows to write: fields at or past the file's width become null."""
+    out = pd.DataFrame({"file_name": file_name, "line_no": recs["line_no"].astype("int64")})
+    for i, (f, c) in enumerate(zip(_FIELDS, _OUT)):
+        out[c] = recs[f].astype(object).where(recs[f].notna(), None) if i < width else None
     return out
 
 
@@ -74,35 +74,33 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     if state.exists:
         width, first_line, first_width, blanks_json, waiting_json = state.get
         blanks = set(json.loads(blanks_json))
-        waiting = json.loads(waiting_json)
+        waiting = [pd.DataFrame(json.loads(waiting_json), columns=["line_no", "n_fields", *_FIELDS])]
     else:
         width, first_line, first_width, blanks, waiting = None, None, None, set(), []
     for pdf in batches:
-        ready: list[list] = []
-        for row in pdf.itertuples(index=False):
-            line_no = int(row.line_no)
-            if not row.kept:
-                if width is None:
-                    blanks.add(line_no)
-                continue
-            rec = [line_no, int(row.n_fields)] + [_text(getattr(row, f)) for f in _FIELDS]
-            if width is not None:
-                ready.extend(_emit(file_name, [rec], width))
-                continue
-            waiting.append(rec)
-            if first_line is None or line_no < first_line:
-                first_line, first_width = line_no, int(row.n_fields)
-        if width is None and first_line is not None and all(n in blanks for n in range(1, first_line)):
+        kept = pdf["kept"].astype(bool)
+        recs = pdf.loc[kept, ["line_no", "n_fields", *_FIELDS]]
+        if width is not None:
+            if len(recs):
+                yield _shown(file_name, recs, width)
+            continue
+        blanks.update(int(n) for n in pdf.loc[~kept, "line_no"])
+        if len(recs):
+            waiting.append(recs)
+            low = recs.loc[recs["line_no"].idxmin()]
+            if first_line is None or int(low["line_no"]) < first_line:
+                first_line, first_width = int(low["line_no"]), int(low["n_fields"])
+        # Line numbers are unique per file, so every earlier line has arrived
+        # (blank) exactly when first_line - 1 blanks lie below it.
+        if first_line is not None and sum(1 for b in blanks if b < first_line) == first_line - 1:
             width = first_width
-            ready.extend(_emit(file_name, waiting, width))
+            pending = pd.concat(waiting, ignore_index=True)
             waiting, blanks = [], set()
-        if ready:
-            yield pd.DataFrame(ready, columns=["file_name", "line_no", *_OUT])
-    state.update((width, first_line, first_width, json.dumps(sorted(blanks)), json.dumps(waiting)))
-
-
-def _text(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+            if len(pending):
+                yield _shown(file_name, pending, width)
+    pending = pd.concat(waiting, ignore_index=True) if waiting else pd.DataFrame(columns=["line_no", "n_fields", *_FIELDS])
+    rows = pending.astype(object).where(pending.notna(), None).values.tolist()
+    state.update((width, first_line, first_width, json.dumps(sorted(blanks)), json.dumps(rows)))
 
 
 def convert_line_stream(lines: DataFrame) -> DataFrame:
