@@ -1,6 +1,6 @@
 """Conversion of raw source values to declared Spark types.
 
-The rules are the platform's import rules, written as JVM-side expressions so
+The import rules are written as JVM-side expressions so
 that a whole-table import stays inside whole-stage codegen:
 
 * strings pass unchanged (no trimming, no case change);

@@ -1,6 +1,6 @@
 """Row fingerprints and seeded hashes, all as JVM-side column expressions.
 
-The platform names rows and uploaded files by the hex MD5 of their values
+Rows and uploaded files are named by the hex MD5 of their values
 joined with ``_``; a missing value is written ``None``.  The same fingerprint
 keys whole tables for repeatable random splits and shuffles: ``seeded_hash``
 takes 52 bits of the MD5 of ``"<seed>_<key>"``, so a row falls on side A when

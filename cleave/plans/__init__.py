@@ -1 +1 @@
-"""Whole jobs and ready-made queries over the platform's tables."""
+"""Whole jobs and ready-made queries over the data-preparation tables."""
