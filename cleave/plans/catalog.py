@@ -49,7 +49,9 @@ def search_tables(columns: DataFrame, query_str: str | None) -> DataFrame:
                 F.col("table_name").contains(q)
             )
         )
-    return rows.groupBy(*TABLE_KEY).agg(F.count_distinct("ordinal").alias("n_columns"))
+    # A table's ordinals are few, so a per-table set counts them in one
+    # aggregate, without the row expansion and extra shuffle of count_distinct.
+    return rows.groupBy(*TABLE_KEY).agg(F.size(F.collect_set("ordinal")).cast("bigint").alias("n_columns"))
 
 
 def table_schemas(columns: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def table_schemas(columns: DataFrame) -> DataFrame:
         F.col("t").alias("sparkType"),
     )
     grouped = typed.groupBy(*TABLE_KEY).agg(
-        F.count_distinct("ordinal").cast("int").alias("n_columns"),
+        F.size(F.collect_set("ordinal")).cast("int").alias("n_columns"),
         F.array_sort(F.collect_list(F.when(F.col("t").isNotNull(), entry))).alias("cells"),
     )
     schema = F.transform("cells", lambda c: F.struct(c["field"].alias("field"), c["sparkType"].alias("sparkType")))
