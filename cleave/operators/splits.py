@@ -141,12 +141,14 @@ def percent_layered(
     _check_side_col(df, side_col)
     fields = [field] if isinstance(field, str) else list(field)
     if isinstance(order_by, str) and order_by == INPUT_ORDER:
-        reverse = [F.col(INPUT_FILE).desc(), F.col(INPUT_ROW).desc()]
+        # One 8-byte input position (file offset plus row in file) replaces the
+        # file path and row index in what is sorted and checkpointed.
+        pos = fresh_name(df, "pos")
+        placed, _ = input_position(df, pos)
         base_cols = [c for c in df.columns if c not in (INPUT_FILE, INPUT_ROW)]
-    else:
-        reverse = [_reverse(o) for o in order_by]
-        base_cols = list(df.columns)
-    return _layered(df, percent, fields, reverse, base_cols, side_col)
+        return _layered(drop_input_columns(placed), percent, fields, [F.col(pos).desc()], base_cols, side_col)
+    reverse = [_reverse(o) for o in order_by]
+    return _layered(df, percent, fields, reverse, list(df.columns), side_col)
 
 
 def percent_layered_random(
