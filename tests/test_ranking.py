@@ -85,3 +85,16 @@ def test_a_third_of_identical_copies_spreads_over_tasks(spark):
     assert n == 9000 and sum(sizes) == 9000
     assert max(sizes) < 2400
     assert sorted(r["r"] for r in out.collect()) == list(range(9000))
+
+
+def test_first_rows_in_input_order_read_only_their_files(spark, scratch):
+    from cleave.operators.ranking import first_in_input_order, with_input_columns
+
+    spark.range(1000).repartition(10).write.parquet(f"{scratch}/t")
+    df = with_input_columns(spark.read.parquet(f"{scratch}/t"))
+    first = first_in_input_order(df, 5)
+    assert sorted(r["position"] for r in first.collect()) == [0, 1, 2, 3, 4]
+    assert first.rdd.getNumPartitions() < df.rdd.getNumPartitions()
+    files = sorted(spark.read.parquet(f"{scratch}/t").inputFiles())
+    want = pq.read_table(files[0].replace("file:", "")).column("id").to_pylist()[:5]
+    assert sorted(r["id"] for r in first.collect()) == sorted(want)
