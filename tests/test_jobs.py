@@ -178,3 +178,13 @@ def test_keyword_search_is_literal_and_ignores_case(spark):
     assert ids("0%") == [2]
     assert ids("étude") == [5]
     assert ids(None) == [1, 2, 3, 5, 6]
+
+
+def test_outputs_go_to_the_configured_shared_folder(spark):
+    from cleave.config import job_dir, shared_dir
+
+    configured = spark.conf.get("spark.checkpoint.dir")
+    folder = shared_dir(spark)
+    assert folder.replace("file:", "").startswith(configured.replace("file:", ""))
+    assert job_dir(spark, "x").startswith(folder + "/cleave-jobs/x-")
+    assert job_dir(spark, "x") != job_dir(spark, "x")
