@@ -1,8 +1,8 @@
 """Jobs over the dataset registry and the uploaded-file registry.
 
 Schema checks aggregate the declared fields per dataset in two steps (first
-per ``(dataset, name)``, then per dataset), so no group grows beyond one
-dataset's field list.  The list, search and page views filter first and then
+per ``(dataset, name)``, then per dataset, unknown type names gathered on the
+way), so no group grows beyond one dataset's field list.  The list, search and page views filter first and then
 take a bounded page.  Retention jobs are plain filters over the file records.
 """
 
@@ -29,21 +29,18 @@ EVENTS_AS_OF = dt.datetime(2024, 1, 20)
 
 def schema_checks(datasets: DataFrame, fields: DataFrame) -> DataFrame:
     """Per dataset: field count, unknown type names and repeated field names, and validity."""
-    per_name = fields.groupBy("data_id", "name").agg(F.count(F.lit(1)).alias("n"))
-    dup = per_name.groupBy("data_id").agg(
+    known = F.lower(trimmed(F.col("type_l"))).isin(*CANONICAL_TYPES)
+    per_name = fields.groupBy("data_id", "name").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set(F.when(~known, F.col("type_l"))).alias("bad")
+    )
+    per_dataset = per_name.groupBy("data_id").agg(
         F.sum("n").alias("n_fields"),
         F.array_sort(F.collect_list(F.when(F.col("n") > 1, F.col("name")))).alias("duplicate_names"),
-    )
-    known = F.lower(trimmed(F.col("type_l"))).isin(*CANONICAL_TYPES)
-    bad = (
-        fields.where(~known)
-        .groupBy("data_id")
-        .agg(F.array_sort(F.collect_set("type_l")).alias("bad_types"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("bad")))).alias("bad_types"),
     )
     out = (
         datasets.select("data_id")
-        .join(dup, "data_id", "left")
-        .join(bad, "data_id", "left")
+        .join(per_dataset, "data_id", "left")
         .select(
             "data_id",
             F.coalesce(F.col("n_fields"), F.lit(0)).cast("bigint").alias("n_fields"),
