@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleave.llm.frames import documents
+from cleave.llm.frames import documents, text_or_empty
 from cleave.llm.shingles import texts_in_chunks, word_hashes
 from cleave.sources.parquet import read_table
 
 #: Labelled documents and unlabelled ones that training may use, at most.
-LABELLED, UNLABELLED = 6000, 3000
+LABELLED, UNLABELLED = 10_000, 4000
 #: Hashed words and hashed page facts.
 WORD_FEATURES, PAGE_FEATURES = 1 << 16, 1 << 10
 ROUNDS, TAUGHT_PER_ROUND = 3, 200
@@ -52,14 +52,24 @@ def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def page_facts() -> list:
-    """Hashed facts about a page that need no look at its words."""
-    size = F.length(F.coalesce("text", F.lit("")))
-    lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1))
+    """Hashed facts about a page and its layout, whatever its words are."""
+    text = text_or_empty()
+    size, words = F.length(text), F.split(text, " ", -1)
+    lines = size - F.length(F.translate(text, "\n", "")) + 1
+
+    def share(characters: str):
+        """How common some characters are, in steps of a factor two."""
+        count = size - F.length(F.translate(text, characters, ""))
+        return F.floor(F.log2(1 + 100 * count / F.greatest(size, F.lit(1)))).cast("string")
+
     facts = [
         F.concat(F.lit("source "), F.coalesce(F.col("source").cast("string"), F.lit("-"))),
         F.concat(F.lit("language "), F.coalesce(F.col("lang").cast("string"), F.lit("-"))),
         F.concat(F.lit("size "), F.floor(F.log2(size + 1)).cast("string")),
         F.concat(F.lit("line length "), F.floor(F.log2(size / lines + 1)).cast("string")),
+        F.concat(F.lit("marks "), share("#*$%&|<>!")),
+        F.concat(F.lit("capitals "), share("ABCDEFGHIJKLMNOPQRSTUVWXYZ")),
+        F.concat(F.lit("variety "), F.floor(8 * F.size(F.array_distinct(words)) / F.size(words)).cast("string")),
     ]
     return [F.pmod(F.xxhash64(x), F.lit(PAGE_FEATURES)) for x in facts]
 
@@ -73,7 +83,7 @@ def fit(rows: np.ndarray, features: np.ndarray, n_features: int, good: np.ndarra
     momentum, seen = np.zeros(n_features), np.full(n_features, 1e-8)
     for step in range(steps):
         error = share * (1 / (1 + np.exp(-np.clip(view.scores(rows, features, n), -30, 30))) - good)
-        slope = np.bincount(features, (error * norm)[rows], n_features) + 1e-6 * view.weights
+        slope = np.bincount(features, (error * norm)[rows], n_features) + 1e-4 * view.weights
         momentum = 0.9 * momentum + 0.1 * slope
         seen = 0.99 * seen + 0.01 * slope**2
         view.weights -= 0.05 * (momentum / (1 - 0.9 ** (step + 1))) / np.sqrt(seen / (1 - 0.99 ** (step + 1)) + 1e-12)
