@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUN_OF_SPACES = re.compile(f"[{_SPACE}][{_SPACE}]")
+_CLOSING = (",", ".")
 #: Word encodings kept per Python process before the memory starts anew (about 100 MB).
 MAX_WORDS = 500_000
 
@@ -40,11 +41,37 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._words: dict[str, bytes] = {}
+        if self._by_word:
+            # In a byte-level vocabulary every character of a piece stands for one byte.
+            pieces = self._tokenizer.get_vocab(with_added_tokens=False)
+            self._sizes = np.zeros(self._tokenizer.get_vocab_size() + 1, np.int64)
+            self._marks = dict(zip(_CLOSING, self._encode([*_CLOSING])))
+            self._sizes[list(pieces.values())] = [len(piece) for piece in pieces]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words: most of them joined to long texts, whose ids are cut at the words' sizes.
+
+        A comma or full stop after a letter is a piece of its own, so such words share the rest's encoding.
+        """
+        closed = [w for w in words if w[-1:] in _CLOSING and w[-2:-1].isalpha()]
+        words = words.difference(closed).union({w[:-1] for w in closed}.difference(self._words))
+        alone = [w for w in words if w[:2] == "\n\n" or w in ("", "\n")]
+        self._words.update(zip(alone, self._encode([w[2:] or w or " " for w in alone])))
+        joined = list(words.difference(alone))
+        for at in range(0, len(joined), 256):
+            part = joined[at : at + 256]
+            spaced = [w if w[0] == "\n" else " " + w for w in part]
+            ids = self._encode(["".join(spaced)])[0]
+            ends = self._sizes[np.frombuffer(ids, "<u4")].cumsum()
+            sizes = np.fromiter(map(len, map(str.encode, spaced)), np.int64, len(part))
+            cuts = (4 * (ends.searchsorted(sizes.cumsum()) + 1)).tolist()
+            self._words.update(zip(part, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
+        self._words.update((w, self._words[w[:-1]] + self._marks[w[-1]]) for w in closed)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(texts)
         whole, split = [], {}
@@ -57,9 +84,9 @@ class TextEncoder:
                 split[i] = words[1:] if not words[0] else ["\n\n" + words[0], *words[1:]]
         if len(self._words) > MAX_WORDS:
             self._words.clear()
-        new = list(set().union(*split.values()) - self._words.keys())
-        as_text = [w[2:] if w[:2] == "\n\n" else w if w[:1] == "\n" else " " + w for w in new]
-        self._words.update(zip(new, self._encode(as_text)))
+        new = set().union(*split.values()) - self._words.keys()
+        if new:
+            self._learn(new)
         for i, words in split.items():
             out[i] = b"".join(map(self._words.__getitem__, words))
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
@@ -72,7 +99,7 @@ def encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
-def encoded(batches, column: str, tokenizer_json: str, end_id: int, rows: int = 256):
+def encoded(batches, column: str, tokenizer_json: str, end_id: int, rows: int = 512):
     """Yield (record batch slice, its texts' ids as bytes, each closed by ``end_id``)."""
     encode, end = encoder(tokenizer_json).encode, np.array([end_id], "<u4").tobytes()
     for batch in batches:
