@@ -7,8 +7,8 @@ block more than that, plus a few spare ones, the sketches of two similar sets
 agree in at least one block that holds two or more runs.  Blocks are kept as
 XORs of run hashes, so one equality join per size band finds every similar pair.
 
-What agrees is joined into families, and inside each family all pairs are
-checked: a short real sketch rules out most of them, and the sets decide.
+What agrees is joined into families.  Short real sketches then split each family
+into smaller ones by ruling out most pairs, and inside those the sets decide.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from cleave.llm.tiles import in_tile_pairs
 BAND = 1.5
 #: Block fingerprints sorted together before they leave a task, and sets compared at once.
 ENTRIES, TILE = 2_000_000, 2048
+#: Bits of the sketch that goes with every set.
+SKETCH_BITS = 1024
 _NULL_ID = -(1 << 63)
 
 
@@ -112,14 +114,17 @@ def first_of_each(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """One pass over the texts: ``kind`` 'doc' (a: doc_id, b: set, n: its size) and 'link' (sets a and b share a block)."""
+    """One pass over the texts: ``kind`` 'doc' (a: doc_id, b: set, n: its size, sketch) and 'link' (sets a and b share a block)."""
     spark = docs.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def packed(kind: str, bucket, *columns):
+        # Columns that a kind of row does not use stay empty.
+        columns += ([np.zeros(0)] * len(bucket),) * (4 - len(columns))
         arrays = [pa.array([c.tobytes() for c in column], pa.binary()) for column in columns]
         return pa.RecordBatch.from_arrays(
-            [pa.array([kind] * len(bucket)), pa.array(bucket, pa.int32()), *arrays], names=["kind", "bucket", "a", "b", "n"]
+            [pa.array([kind] * len(bucket)), pa.array(bucket, pa.int32()), *arrays],
+            names=["kind", "bucket", "a", "b", "n", "sketch"],
         )
 
     def blocks_of(batches):
@@ -131,20 +136,20 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
             bucket = (key % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            none = np.zeros(0, np.int64)
-            yield packed("link", [turn % buckets], [a], [b], [none])
+            yield packed("link", [turn % buckets], [a], [b])
             groups = np.split(order, cuts)
             for at in range(0, len(groups), 64):
                 part = groups[at : at + 64]
-                yield packed("key", bucket[[g[0] for g in part]], [key[g] for g in part], [owner[g] for g in part], [none] * len(part))
+                yield packed("key", bucket[[g[0] for g in part]], [key[g] for g in part], [owner[g] for g in part])
 
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             sets, sizes = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+            sketches = np.zeros((len(ids), SKETCH_BITS // 64), np.uint64)
             for i, runs in enumerate(shingle_sets(batch.column("text"), n)):
                 if not len(runs):
                     continue
-                sizes[i], sets[i] = len(runs), set_id(runs)
+                sizes[i], sets[i], sketches[i] = len(runs), set_id(runs), parity_sketch(runs)
                 if sets[i] not in seen:
                     seen.add(int(sets[i]))
                     found = block_fingerprints(runs, percent)
@@ -154,16 +159,17 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 if held >= ENTRIES:
                     yield from flushed()
                     keys, owners, held, seen, turn = [], [], 0, set(), turn + 1
-            yield packed("doc", [turn % buckets], [ids.astype(np.int64)], [sets], [sizes])
+            yield packed("doc", [turn % buckets], [ids.astype(np.int64)], [sets], [sizes], [sketches])
             turn += 1
         if held:
             yield from flushed()
 
     def joined(batches):
-        def rows(kind, a, b, sizes=None):
+        def rows(kind, a, b, sizes=None, sketches=None):
             sizes = np.zeros(len(a), np.int64) if sizes is None else sizes
             return pa.RecordBatch.from_arrays(
-                [pa.array([kind] * len(a), pa.string()), pa.array(a), pa.array(b), pa.array(sizes)], names=["kind", "a", "b", "n"]
+                [pa.array([kind] * len(a), pa.string()), pa.array(a), pa.array(b), pa.array(sizes), pa.array(sketches or [None] * len(a), pa.binary())],
+                names=["kind", "a", "b", "n", "sketch"],
             )
 
         def linked():
@@ -174,8 +180,13 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 a, b = np.frombuffer(row["a"], np.int64), np.frombuffer(row["b"], np.int64)
-                if row["kind"] != "key":
-                    yield rows(row["kind"], a, b, np.frombuffer(row["n"], np.int64) if row["kind"] == "doc" else None)
+                if row["kind"] == "link":
+                    yield rows("link", a, b)
+                    continue
+                if row["kind"] == "doc":
+                    size = SKETCH_BITS // 8
+                    sketches = [row["sketch"][i * size : (i + 1) * size] for i in range(len(a))]
+                    yield rows("doc", a, b, np.frombuffer(row["n"], np.int64), sketches)
                     continue
                 if row["bucket"] != current and keys:
                     yield linked()
@@ -188,54 +199,74 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     return (
         docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc_id"), F.col("text").cast("string"))
-        .mapInArrow(blocks_of, "kind string, bucket int, a binary, b binary, n binary")
+        .mapInArrow(blocks_of, "kind string, bucket int, a binary, b binary, n binary, sketch binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(joined, "kind string, a long, b long, n long")
+        .mapInArrow(joined, "kind string, a long, b long, n long, sketch binary")
     )
 
 
-def parity_sketches(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Bit sketches in which every run flips one bit, long enough to tell unlike sets of these sizes apart."""
-    apart = most_apart(2 * max(map(len, sets)), percent)
-    bits = 64 * min(max(4, apart // 12), 128)
-    flips = np.stack([np.bincount((s >> np.uint64(20)) % np.uint64(bits), minlength=bits) & 1 for s in sets])
-    return np.packbits(flips.astype(bool), axis=1).view(np.uint64)
+def parity_sketch(runs: np.ndarray) -> np.ndarray:
+    """A bit sketch in which every run flips one bit: two differ in no more bits than the sets have runs apart."""
+    flips = np.bincount((runs >> np.uint64(20)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(bool)).view(np.uint64)
+
 
+def similar_roots(sizes, sketches, first, second, percent: int, sets: list[np.ndarray] | None = None) -> np.ndarray:
+    """The components that similar pairs of a ``first`` and a ``second`` set form, by the number of one member.
 
-def similar_roots(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, percent: int) -> np.ndarray:
-    """The components that similar pairs of a ``first`` and a ``second`` set form, by the number of one member."""
-    sizes = np.array([len(s) for s in sets])
-    sketches = parity_sketches(sets, percent)
-    roots = np.arange(len(sets))
+    Without the ``sets`` themselves, pairs count that their sizes and sketches don't rule out.
+    """
+    roots = np.arange(len(sizes))
     others = np.flatnonzero(second)
     for i in np.flatnonzero(first):
-        fits = (100 * np.minimum(sizes[i], sizes[others]) >= percent * np.maximum(sizes[i], sizes[others])) & (roots[others] != roots[i])
-        near = others[fits]
+        like = 100 * np.minimum(sizes[i], sizes[others]) >= percent * np.maximum(sizes[i], sizes[others])
+        near = others[like & (roots[others] != roots[i])]
         differ = np.bitwise_count(sketches[near] ^ sketches[i]).sum(1)
-        for j in near[differ <= most_apart(sizes[near] + sizes[i], percent)]:
-            if roots[i] == roots[j]:
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                roots[roots == roots[j]] = roots[i]
+        near = near[differ <= most_apart(sizes[near] + sizes[i], percent)]
+        if sets is None:
+            if len(near):
+                roots[np.isin(roots, roots[near])] = roots[i]
+            continue
+        for j in near:
+            if roots[i] != roots[j]:
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                    roots[roots == roots[j]] = roots[i]
     return roots
 
 
-def _verified(docs: DataFrame, sets: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links between similar sets of one family."""
-    members = families.select(F.col("node").alias("set"), F.col("component").alias("family")).join(sets, "set")
-    size_class = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
+def _in_tiles(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Members of each component of ``links``, dealt so that all pairs of like size meet in some group."""
+    families = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("family"))
+    members = sets.join(families, "set")
     counts = members.groupBy("family").agg(F.count("*").alias("in_family"))
+    size_class = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
     # In a large family a set meets only its own size class and the next.
-    classed = members.join(counts, "family").withColumn(
-        "class",
-        F.explode(F.when(F.col("in_family") > TILE, F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0)))),
-    )
-    in_class = classed.groupBy("family", "class").agg(F.count("*").alias("members"))
-    tiled = in_tile_pairs(
-        classed.join(in_class.filter("members > 1"), ["family", "class"]), F.col("members"), F.col("set"), TILE
-    ).select("set", "family", "class", "tile_a", "tile_b", "own_tile")
+    classes = F.when(F.col("in_family") > TILE, F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0)))
+    classed = members.join(counts, "family").withColumn("class", F.explode(classes))
+    in_class = classed.groupBy("family", "class").agg(F.count("*").alias("members")).filter("members > 1")
+    return in_tile_pairs(classed.join(in_class, ["family", "class"]), F.col("members"), F.col("set"), TILE)
+
+
+def _roots_as_links(group: pd.DataFrame, percent: int, sets: list[np.ndarray] | None = None) -> pd.DataFrame:
+    first, second = (group["own_tile"].to_numpy() == group[t].iloc[0] for t in ("tile_a", "tile_b"))
+    sketches = np.stack([np.frombuffer(x, np.uint64) for x in group["sketch"]])
+    roots = similar_roots(group["n"].to_numpy(), sketches, first, second, percent, sets)
+    names, linked = group["set"].to_numpy(), roots != np.arange(len(roots))
+    return pd.DataFrame({"a": names[linked], "b": names[roots[linked]]})
+
+
+def _similar_sets(docs: DataFrame, sets: DataFrame, links: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links that join exactly the sets which similar pairs connect, from links that join at least those."""
+    columns = ["family", "class", "tile_a", "tile_b"]
+
+    def not_ruled_out(group: pd.DataFrame) -> pd.DataFrame:
+        return _roots_as_links(group, percent)
+
+    def similar(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("set")
+        return _roots_as_links(group, percent, [np.frombuffer(r, np.uint64) for r in group["runs"]])
 
     def with_sets(batches):
         for batch in batches:
@@ -245,19 +276,13 @@ def _verified(docs: DataFrame, sets: DataFrame, families: DataFrame, n: int, per
                 names=["set", "runs"],
             )
 
-    wanted = members.select(F.col("first_doc").alias("doc_id"))
+    coarse = _in_tiles(sets, links, percent).select(*columns, "own_tile", "set", "n", "sketch")
+    likely = checkpointed(coarse.groupBy(*columns).applyInPandas(not_ruled_out, "a long, b long"))
+    fine = checkpointed(_in_tiles(sets, likely, percent).select(*columns, "own_tile", "set", "n", "sketch", "first_doc"))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc_id"), F.col("text").cast("string"))
+    wanted = fine.select(F.col("first_doc").alias("doc_id"))
     runs = texts.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(with_sets, "set long, runs binary")
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("set")
-        a, b = (group["own_tile"].to_numpy() == group[t].iloc[0] for t in ("tile_a", "tile_b"))
-        names = group["set"].to_numpy()
-        roots = similar_roots([np.frombuffer(r, np.uint64) for r in group["runs"]], a, b, percent)
-        linked = roots != np.arange(len(names))
-        return pd.DataFrame({"a": names[linked], "b": names[roots[linked]]})
-
-    return tiled.join(runs, "set").groupBy("family", "class", "tile_a", "tile_b").applyInPandas(compare, "a long, b long")
+    return fine.drop("first_doc").join(runs, "set").groupBy(*columns).applyInPandas(similar, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -270,11 +295,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     smaller than all others; rows that repeat an id are one document to links.
     """
     found = checkpointed(_candidates(docs, words, percent))
-    rows = found.filter("kind = 'doc'").select(F.col("a").alias("doc_id"), F.col("b").alias("set"), F.col("n"))
-    sets = rows.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("first_doc"), F.first("n").alias("n"))
-    families = connected_components(found.filter("kind = 'link'").select("a", "b"))
-    links = checkpointed(_verified(docs, sets, families, words, percent))
-    alike = connected_components(links)
+    rows = found.filter("kind = 'doc'").select(F.col("a").alias("doc_id"), F.col("b").alias("set"), "n", "sketch")
+    sets = rows.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    links = found.filter("kind = 'link'").select("a", "b")
+    alike = connected_components(_similar_sets(docs, sets, links, words, percent))
     named = sets.join(alike.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "first_doc", F.coalesce("component", "set").alias("component")
     )
