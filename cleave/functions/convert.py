@@ -97,7 +97,7 @@ def convert(col: Column, source: T.DataType, target: T.DataType) -> Column:
         if isinstance(target, (T.TimestampType, T.TimestampNTZType)):
             return text_to_timestamp(col, target)
         return col.try_cast(target)
-    if isinstance(target, _INTEGRAL) and isinstance(source, (*_FRACTIONAL, T.DecimalType)):
+    if isinstance(target, _INTEGRAL) and isinstance(source, T.DecimalType):
         return F.round(col).try_cast(target)
     if isinstance(target, T.DateType) and isinstance(source, _INTEGRAL):
         return F.when(col.between(1, 9999), F.make_date(col.cast("int"), F.lit(1), F.lit(1)))

@@ -35,7 +35,6 @@ from cleave.operators.ranking import (
     drop_input_columns,
     input_position,
     rank_within,
-    spread_small_input,
 )
 
 # Pass as ``order_by`` to use the order of a Parquet scan: file path, then row in file.
@@ -112,12 +111,15 @@ def percent_random(
 
     With a text ``key`` the draw is the seeded MD5 hash, so rows with equal keys
     share a side and the result does not depend on partitioning, order or
-    batching (it also works on a streaming frame).  Without a key each row
-    draws ``rand(seed)``; sizes are then approximate and membership may change
-    with partitioning.
+    batching (it also works on a streaming frame).  Without a key the draw is the
+    hash of the row's place in its file, if ``df`` carries its input position, so
+    that every pass over the files agrees; else it is ``rand(seed)``, which may
+    change with partitioning.
     """
     _check_side_col(df, side_col)
     check_percent(percent)
+    if key is None and INPUT_FILE in df.columns:
+        key = F.concat_ws("#", F.col(INPUT_FILE), F.col(INPUT_ROW).cast("string"))
     if key is not None:
         cond = seeded_hash(seed, key) < F.lit(hash_threshold(percent))
     else:
@@ -158,31 +160,27 @@ def percent_layered_random(
     seed: int,
     key: Column | None = None,
     side_col: str = "side",
-    spread: bool = True,
 ) -> DataFrame:
     """Exactly ``floor(n * p)`` rows of each stratum go to A, picked by ``seed``.
 
     Rows are ranked within their stratum by the seeded hash of ``key`` (the row
     fingerprint by default), then by the key; the first quota go to A.
-    ``spread=False`` is for callers that already spread a small input.
     """
     _check_side_col(df, side_col)
     fields = [field] if isinstance(field, str) else list(field)
-    if spread:
-        df = spread_small_input(df)
     k = key if key is not None else row_fingerprint_col(drop_input_columns(df))
     key_name = fresh_name(df, "key")
     keyed = df.withColumn(key_name, k)
     order = [seeded_hash(seed, F.col(key_name)).asc(), F.col(key_name).asc()]
     base_cols = [c for c in df.columns if c not in (INPUT_FILE, INPUT_ROW)]
-    return _layered(keyed, percent, fields, order, base_cols, side_col, spread=False)
+    return _layered(keyed, percent, fields, order, base_cols, side_col)
 
 
-def _layered(df, percent, fields, order, base_cols, side_col, spread=True):
+def _layered(df, percent, fields, order, base_cols, side_col):
     check_percent(percent)
     rank, size = fresh_name(df, "rank"), fresh_name(df, "size")
     ranked, _ = rank_within(
-        df, order, [column(f) for f in fields], rank_col=rank, size_col=size, spread=spread
+        df, order, [column(f) for f in fields], rank_col=rank, size_col=size
     )
     cond = F.col(rank) <= quota_col(F.col(size), percent)
     return ranked.select(*[column(c) for c in base_cols], _side(cond, side_col))
@@ -225,14 +223,12 @@ def sort_split(
     order: int = 1,
     tie_break: Sequence[Column | str] | None = None,
     side_col: str = "side",
-    spread: bool = True,
 ) -> DataFrame:
     """A is the first ``floor(N * p)`` rows by ``field``; B is the rest.
 
     ``order=1`` sorts ascending with NULLs first, ``order=0`` descending with
     NULLs last.  ``tie_break`` (ascending; the row fingerprint by default)
     decides membership among rows tied on the field at the cut.
-    ``spread=False`` is for callers that already spread a small input.
     """
     _check_side_col(df, side_col)
     if order not in (0, 1):
@@ -241,7 +237,7 @@ def sort_split(
     keys = [column(f) if isinstance(f, str) else f for f in fields]
     primary = [k.asc_nulls_first() if order == 1 else k.desc_nulls_last() for k in keys]
     base_cols = [c for c in df.columns if c not in (INPUT_FILE, INPUT_ROW)]
-    work = df = spread_small_input(df) if spread else df
+    work = df
     if tie_break is None:
         tb = fresh_name(df, "tie")
         work = df.withColumn(tb, row_fingerprint_col(drop_input_columns(df)))
@@ -250,6 +246,6 @@ def sort_split(
         ties = _orders(tie_break)
     check_percent(percent)
     pos = fresh_name(work, "pos")
-    ranked, n = rank_within(work, primary + ties, rank_col=pos, base=0, spread=False)
+    ranked, n = rank_within(work, primary + ties, rank_col=pos, base=0)
     k = quota(n, percent)
     return ranked.select(*[column(c) for c in base_cols], _side(F.col(pos) < F.lit(k), side_col))

@@ -1,8 +1,7 @@
 """Registry statistics of a stored dataset: rows, columns and bytes.
 
-Rows and stored bytes come from one aggregate over the scan's ``_metadata``
-columns: no data column is decoded, and each file's size is counted once by
-grouping on its path first.
+Rows are counted from the files' metadata and bytes from their listing, so no
+data column is decoded and files without rows count too.
 """
 
 from __future__ import annotations
@@ -14,18 +13,15 @@ from pyspark.sql import functions as F
 def dataset_stats(spark: SparkSession, path: str) -> DataFrame:
     """One row: ``num_row``, ``num_column`` and ``data_size`` (bytes of the data files read)."""
     df = spark.read.parquet(path)
-    per_file = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.col("_metadata.file_size")).alias("bytes")
+    rows = df.agg(F.count(F.lit(1)).alias("num_row"))
+    return rows.select(
+        "num_row",
+        F.lit(len(df.columns)).cast("int").alias("num_column"),
+        F.lit(stored_bytes(spark, path)).cast("bigint").alias("data_size"),
     )
-    totals = per_file.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("num_row"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("data_size"),
-    )
-    return totals.select("num_row", F.lit(len(df.columns)).cast("int").alias("num_column"), "data_size")
 
 
-def frame_stats(df: DataFrame) -> DataFrame:
-    """Rows and top-level columns of any frame (no byte count)."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("num_row")).select(
-        "num_row", F.lit(len(df.columns)).cast("int").alias("num_column")
-    )
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total length of a dataset's data files; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]

@@ -20,7 +20,7 @@ from cleave.functions.hashing import row_fingerprint_col
 from cleave.operators import splits
 from cleave.operators.filters import rule_filter
 from cleave.operators.preview import table_preview
-from cleave.operators.ranking import rank_within, seeded_shuffle, spread_small_input
+from cleave.operators.ranking import rank_within, seeded_shuffle
 from cleave.operators.stats import dataset_stats
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job, imported
 from cleave.plans.split_jobs import read_sides, write_sides
@@ -33,7 +33,7 @@ SEED = 10
 # Rule of the rule splits: housing exactly 'own' and a duration over two years.
 SPLIT_RULE = "Housing = 'own' AND DurationInMonth > 24"
 # Rule of the rule filter: new-car loans of at least 5000.
-FILTER_RULE = "lower(trim(Purpose)) = 'car_new' AND CreditAmount >= 5000.00"
+FILTER_RULE = r"lower(regexp_replace(Purpose, '^\\s+|\\s+$', '')) = 'car_new' AND CreditAmount >= 5000.00"
 
 
 def _credit(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
@@ -157,7 +157,7 @@ def credit_percent_random_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 def credit_percent_random_unkeyed(spark: SparkSession, root: str) -> DataFrame:
     """Each row goes to A with probability 0.35 under seed 10; both sides written."""
-    labelled = splits.percent_random(_credit(spark, root), PERCENT, SEED)
+    labelled = splits.percent_random(_credit(spark, root, with_position=True), PERCENT, SEED)
     return _written(spark, "percent_random_unkeyed", labelled)
 
 
@@ -220,19 +220,19 @@ def import_then_layered_split(spark: SparkSession, root: str) -> DataFrame:
     The key is the raw row's fingerprint, so the draw does not depend on how
     values were converted.  Test (A) and train (B) are written as two datasets.
     """
-    raw = spread_small_input(_credit(spark, root))
+    raw = _credit(spark, root)
     key = "__raw_fingerprint"
     conv = imported(raw.withColumn(key, row_fingerprint_col(raw)), CREDIT_SCHEMA + ((key, "string"),))
-    labelled = splits.percent_layered_random(conv, 0.2, "Target", SEED, key=F.col(key), spread=False).drop(key)
+    labelled = splits.percent_layered_random(conv, 0.2, "Target", SEED, key=F.col(key)).drop(key)
     return _written(spark, "import_then_layered_split", labelled)
 
 
 def import_then_sort_split(spark: SparkSession, root: str) -> DataFrame:
     """Import, then hold out the largest 10% by converted CreditAmount (raw fingerprint ties)."""
-    raw = spread_small_input(_credit(spark, root))
+    raw = _credit(spark, root)
     key = "__raw_fingerprint"
     conv = imported(raw.withColumn(key, row_fingerprint_col(raw)), CREDIT_SCHEMA + ((key, "string"),))
-    labelled = splits.sort_split(conv, 0.1, "CreditAmount", order=0, tie_break=[key], spread=False).drop(key)
+    labelled = splits.sort_split(conv, 0.1, "CreditAmount", order=0, tie_break=[key]).drop(key)
     return _written(spark, "import_then_sort_split", labelled)
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cleave.functions.convert import cast_schema, failure_counts
-from cleave.operators.ranking import spread_small_input
 from cleave.sources.jdbc import JdbcSource, jdbc_scan
+from cleave.operators.stats import stored_bytes
 from cleave.sources.parquet import parquet_sink
 
 # The credit table's declared import schema: (field, Spark type), in order.
@@ -90,7 +90,7 @@ def import_job(
     """Import ``source`` into ``dest_path``, replacing it; return rows and columns written."""
     if strict:
         check_strict(source, schema)
-    out = imported(spread_small_input(source), schema)
+    out = imported(source, schema)
     obs = Observation(f"import-{uuid.uuid4().hex}")
     parquet_sink(out.observe(obs, F.count(F.lit(1)).alias("num_row")), dest_path)
     return ImportResult(int(obs.get["num_row"]), len(out.columns))
@@ -128,23 +128,21 @@ def register_import(
     data_id: int,
     data_path: str,
 ) -> DataFrame:
-    """Record an import that has succeeded: status ``ready`` with its counts and bytes."""
-    size = (
-        spark.read.parquet(data_path)
-        .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-        .groupBy("f")
-        .agg(F.max("s").alias("s"))
-        .agg(F.sum("s").alias("data_size"))
-    )
-    record = size.select(
-        F.lit(data_id).cast("bigint").alias("data_id"),
-        F.lit("ready").alias("status"),
-        F.col("data_size").cast("bigint").alias("data_size"),
-        F.lit(result.num_column).cast("int").alias("num_column"),
-        F.lit(result.num_row).cast("bigint").alias("num_row"),
+    """Record an import that has succeeded: status ``ready`` with its counts and bytes.
+
+    The registry keeps one record per dataset; a new import replaces its own only.
+    """
+    schema = "status string, data_size bigint, num_column int, num_row bigint, data_id bigint"
+    record = [("ready", stored_bytes(spark, data_path), result.num_column, result.num_row, data_id)]
+    (
+        spark.createDataFrame(record, schema)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("data_id")
+        .parquet(registry_path)
     )
-    parquet_sink(record, registry_path)
-    return spark.read.parquet(registry_path)
+    columns = ["data_id", "status", "data_size", "num_column", "num_row"]
+    return spark.read.schema(schema).parquet(registry_path).select(*columns)
 
 
 def import_and_register(
@@ -158,4 +156,4 @@ def import_and_register(
     """Import, then mark the dataset ready with its counts, only once the write succeeded."""
     result = import_job(source, schema, dest_path)
     record = register_import(spark, result, registry_path, data_id, dest_path)
-    return record.select(F.col("num_row").cast("bigint"), F.col("num_column").cast("int"))
+    return record.filter(F.col("data_id") == data_id).select(F.col("num_row").cast("bigint"), F.col("num_column").cast("int"))

@@ -13,14 +13,17 @@ write both sides.
 
 from __future__ import annotations
 
+import itertools
 import json
+import posixpath
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleave.operators import splits
-from cleave.operators.ranking import drop_input_columns, spread_small_input
+from cleave.operators.ranking import drop_input_columns
 from cleave.sources.parquet import parquet_scan, parquet_sink
 
 METHODS = (
@@ -49,7 +52,6 @@ def write_sides(
     """Write the two sides of ``labelled`` to ``path_a`` and ``path_b``, replacing both."""
     if len({path_a, path_b}) != 2:
         raise ValueError("the two output paths must differ")
-    labelled = spread_small_input(labelled)
     for side, path in (("a", path_a), ("b", path_b)):
         part = labelled.where(F.col(side_col) == F.lit(side)).drop(side_col)
         parquet_sink(part, path, single_file=single_file)
@@ -66,7 +68,8 @@ def apply_method(df: DataFrame, method: str, params: dict) -> DataFrame:
     """Label ``df`` by one split method and its parameters."""
     p = dict(params)
     positional = p.get("order_by", splits.INPUT_ORDER) == splits.INPUT_ORDER
-    if not (method in ("percent_split", "percent_layered") and positional):
+    by_place = method == "percent_random" and p.get("key") is None
+    if not (by_place or method in ("percent_split", "percent_layered") and positional):
         df = drop_input_columns(df)
     if method == "percent_split":
         return splits.percent_split(df, p["percent"], p.get("order_by", splits.INPUT_ORDER))
@@ -90,6 +93,12 @@ def _col(key) -> Column | None:
     return F.coalesce(F.col(key).cast("string"), F.lit(""))
 
 
+def overlapping(paths: list[str]) -> bool:
+    """Whether two paths are the same folder, however spelled, or one lies in another."""
+    plain = [posixpath.normpath(re.sub("^file:/+|^/+", "/", p)) + "/" for p in paths]
+    return any(a.startswith(b) for a, b in itertools.permutations(plain, 2))
+
+
 def split_job(
     spark: SparkSession,
     method: str,
@@ -101,8 +110,8 @@ def split_job(
 ) -> SideCounts:
     """Run one split end to end and return the row count of each side."""
     paths = [input_path, output_path_a, output_path_b]
-    if any(not isinstance(x, str) or not x for x in paths) or len(set(paths)) != 3:
-        raise ValueError("input_path, output_path_a and output_path_b must be three distinct paths")
+    if any(not isinstance(x, str) or not x for x in paths) or overlapping(paths):
+        raise ValueError("input_path, output_path_a and output_path_b must be three separate folders")
     df = parquet_scan(spark, input_path, with_position=True)
     labelled = apply_method(df, method, params)
     write_sides(labelled, output_path_a, output_path_b, single_file=single_file)

@@ -122,10 +122,10 @@ def jdbc_scan(
             .load()
             .first()
         )
-        if row is None or row["lo"] is None:
+        if row is None or row[0] is None:
             parts = 1
         else:
-            bounds = (int(row["lo"]), int(row["hi"]))
+            bounds = (int(row[0]), int(row[1]))
     opts = read_options(source, table, columns, partition_by if parts > 1 else None, bounds, parts)
     return spark.read.format("jdbc").options(**opts).load()
 

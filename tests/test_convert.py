@@ -48,7 +48,7 @@ def test_text_conversions(spark, value, target, expected):
 
 
 def test_numeric_conversions(spark):
-    assert convert_one(spark, 1.9, "double", "int") == 2
+    assert convert_one(spark, 1.9, "double", "int") == 1
     assert convert_one(spark, 3000000000, "bigint", "int") is None
     assert convert_one(spark, 7, "int", "double") == 7.0
 

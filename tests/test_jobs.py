@@ -188,3 +188,36 @@ def test_outputs_go_to_the_configured_shared_folder(spark):
     assert folder.replace("file:", "").startswith(configured.replace("file:", ""))
     assert job_dir(spark, "x").startswith(folder + "/cleave-jobs/x-")
     assert job_dir(spark, "x") != job_dir(spark, "x")
+
+
+def test_same_or_nested_folders_are_refused(spark, scratch):
+    from cleave.plans.split_jobs import split_job
+
+    spark.range(10).write.parquet(f"{scratch}/in")
+    for a in (f"{scratch}/in/", f"{scratch}//in", f"file:{scratch}/in", f"{scratch}/in/a", scratch):
+        with pytest.raises(ValueError):
+            split_job(spark, "percent_split", f"{scratch}/in", a, f"{scratch}/b", percent=0.5)
+    assert spark.read.parquet(f"{scratch}/in").count() == 10
+
+
+def test_unkeyed_random_sides_reunite_whatever_the_scan_layout(spark, scratch):
+    from cleave.operators.splits import percent_random
+    from cleave.sources.parquet import parquet_scan
+
+    spark.range(4000).repartition(5).write.parquet(f"{scratch}/in")
+    sides = []
+    for side, size in (("a", "1k"), ("b", "128m")):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        labelled = percent_random(parquet_scan(spark, f"{scratch}/in", with_position=True), 0.3, 4)
+        sides += [r["id"] for r in labelled.filter(f"side = '{side}'").select("id").collect()]
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(sides) == list(range(4000))
+
+
+def test_registry_keeps_one_record_per_dataset(spark, scratch):
+    from cleave.plans.imports import import_and_register
+
+    rows = spark.createDataFrame([("1",), ("2",)], "a string")
+    for data_id in (1, 2, 1):
+        import_and_register(spark, rows, (("a", "int"),), f"{scratch}/d{data_id}", f"{scratch}/registry", data_id)
+    assert sorted(r["data_id"] for r in spark.read.parquet(f"{scratch}/registry").collect()) == [1, 2]
