@@ -159,7 +159,7 @@ def _sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int)
         "doc_id", F.col("text").cast("string").alias("text"), F.array(*page_facts()).alias("facts"), "good"
     )
     found = rows.toPandas().sort_values(["doc_id", "text"], kind="stable")
-    facts = np.array(found["facts"].tolist(), np.int64).reshape(len(found), -1)
+    facts = np.array(found["facts"].tolist(), np.int64).reshape(len(found), len(page_facts()))
     return pa.array(found["text"], pa.string()), facts, found["good"].to_numpy(np.int64)
 
 
