@@ -3,6 +3,7 @@
 Links are rewritten round by round until every node points straight at the
 smallest node of its component.  Each round joins and aggregates links by key,
 so a hub with very many links costs no more than the same number of others.
+Rounds write to two folders in turn: only the last two stay on disk.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleave.llm.frames import checkpointed
+from cleave.llm.frames import fresh_path, stored
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
@@ -39,12 +40,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     rows = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
-    rows, before = checkpointed(rows.distinct()), None
+    path = fresh_path(links.sparkSession, "links")
+    rows, before, turn = stored(rows.distinct(), f"{path}/0"), None, 0
     while True:
         found = rows.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
         if found == before or not found[0]:
             break
-        before = found
-        rows = checkpointed(_to_smaller(_to_smallest(rows).distinct()).distinct())
+        before, turn = found, 1 - turn
+        rows = stored(_to_smaller(_to_smallest(rows).distinct()).distinct(), f"{path}/{turn}")
     nodes = rows.select("node", F.col("low").alias("component"))
     return nodes.unionByName(rows.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleave.llm.components import connected_components
-from cleave.llm.frames import checkpointed, documents
+from cleave.llm.frames import documents, fresh_path, stored
 from cleave.llm.shingles import scrambled, shingle_sets
 from cleave.llm.tiles import in_tile_pairs
 
@@ -102,15 +102,19 @@ def block_fingerprints(runs: np.ndarray, percent: int) -> np.ndarray:
 
 
 def first_of_each(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with one owner each, and links from every other owner of a key to that one."""
+    """Distinct keys with their smallest owner, and links from every other owner of a key to that one.
+
+    Owners that share many keys mostly have the same smallest one, so few links differ.
+    """
     order = np.argsort(keys, kind="stable")
     keys, owners = keys[order], owners[order]
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
-    first = owners[np.flatnonzero(new)][np.cumsum(new) - 1]
+    smallest = np.minimum.reduceat(owners, np.flatnonzero(new))
+    first = smallest[np.cumsum(new) - 1]
     apart = owners != first
     links = np.unique(np.stack([owners[apart], first[apart]], 1), axis=0) if apart.any() else np.zeros((0, 2), np.int64)
-    return keys[new], owners[new], links[:, 0], links[:, 1]
+    return keys[new], smallest, links[:, 0], links[:, 1]
 
 
 def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -277,8 +281,9 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, links: DataFrame, n: int, pe
             )
 
     coarse = _in_tiles(sets, links, percent).select(*columns, "own_tile", "set", "n", "sketch")
-    likely = checkpointed(coarse.groupBy(*columns).applyInPandas(not_ruled_out, "a long, b long"))
-    fine = checkpointed(_in_tiles(sets, likely, percent).select(*columns, "own_tile", "set", "n", "sketch", "first_doc"))
+    path = fresh_path(docs.sparkSession, "families")
+    likely = stored(coarse.groupBy(*columns).applyInPandas(not_ruled_out, "a long, b long"), f"{path}/likely")
+    fine = stored(_in_tiles(sets, likely, percent).select(*columns, "own_tile", "set", "n", "sketch", "first_doc"), f"{path}/tiles")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc_id"), F.col("text").cast("string"))
     wanted = fine.select(F.col("first_doc").alias("doc_id"))
     runs = texts.join(wanted, "doc_id", "left_semi").select("text").mapInArrow(with_sets, "set long, runs binary")
@@ -294,7 +299,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 85) -> DataF
     ``component_id``, the smallest id reachable by links.  A null id counts as
     smaller than all others; rows that repeat an id are one document to links.
     """
-    found = checkpointed(_candidates(docs, words, percent))
+    found = stored(_candidates(docs, words, percent), fresh_path(docs.sparkSession, "candidates"))
     rows = found.filter("kind = 'doc'").select(F.col("a").alias("doc_id"), F.col("b").alias("set"), "n", "sketch")
     sets = rows.filter("n > 0").groupBy("set").agg(F.min("doc_id").alias("first_doc"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     links = found.filter("kind = 'link'").select("a", "b")
