@@ -23,7 +23,7 @@ from cleave.operators.preview import table_preview
 from cleave.operators.ranking import rank_within, seeded_shuffle
 from cleave.operators.stats import dataset_stats
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job, imported
-from cleave.plans.split_jobs import read_sides, write_sides
+from cleave.plans.split_jobs import read_sides, split_job, write_sides
 from cleave.sources.parquet import read_table, table_path
 
 TABLE = "loan_applications"
@@ -211,6 +211,24 @@ def credit_layered_split_hot_stratum(spark: SparkSession, root: str) -> DataFram
     return splits.percent_layered_random(_credit(spark, root), PERCENT, "id", SEED)
 
 
+def split_method_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Run every split method as a whole job over the stored table: ``method``, and the rows written to each side."""
+    methods = {
+        "percent_split": {"percent": PERCENT},
+        "percent_random": {"percent": PERCENT, "seed": SEED},
+        "percent_layered": {"percent": PERCENT, "field": "Target"},
+        "percent_layered_random": {"percent": PERCENT, "field": "Target", "seed": SEED},
+        "rule_split": {"rule_sql": SPLIT_RULE},
+        "sort_split": {"percent": PERCENT, "field": "CreditAmount", "order": 1},
+    }
+    counts = []
+    for method, params in methods.items():
+        out = job_dir(spark, method)
+        sides = split_job(spark, method, table_path(root, TABLE), f"{out}/a", f"{out}/b", **params)
+        counts.append((method, sides.a, sides.b))
+    return spark.createDataFrame(counts, "method string, n_a bigint, n_b bigint")
+
+
 # Import, then split
 
 

@@ -4,8 +4,7 @@
 datasets without the side column, each replacing its destination.  The frame
 is filtered twice rather than cached: positional labels come from a
 checkpointed table that is cheap to re-read (and already in split order), and
-hash or rule labels are a map-only pass over the input, spread over all task
-slots when the input is only one or two files.
+hash or rule labels are a map-only pass over the input.
 
 ``split_job`` runs a whole split from its parameters: read, apply one method,
 write both sides.

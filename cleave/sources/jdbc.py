@@ -68,6 +68,20 @@ def select_query(source: JdbcSource, table: str, columns: Sequence[str]) -> str:
     return f"(SELECT {cols} FROM {quote_name(source.dialect, table)}) src"
 
 
+def preview_query(source: JdbcSource, table: str, rows: int = 100) -> str:
+    """The subquery that selects at most ``rows`` rows of ``table``: the database stops there, not Spark."""
+    if rows < 1:
+        raise ValueError("a preview shows one row or more")
+    end = {"mysql": f"LIMIT {int(rows)}", "oracle": f"WHERE ROWNUM <= {int(rows)}"}[source.dialect]
+    return f"(SELECT * FROM {quote_name(source.dialect, table)} {end}) src"
+
+
+def jdbc_preview(spark: SparkSession, source: JdbcSource, table: str, rows: int = 100) -> DataFrame:
+    """At most ``rows`` rows of a database table, in no set order."""
+    options = {"url": source.url, "dbtable": preview_query(source, table, rows), **source.properties()}
+    return spark.read.format("jdbc").options(**options).load()
+
+
 def bounds_query(source: JdbcSource, table: str, column: str) -> str:
     c = quote_name(source.dialect, column)
     return f"(SELECT MIN({c}) lo, MAX({c}) hi FROM {quote_name(source.dialect, table)}) b"

@@ -12,7 +12,7 @@ from cleave.operators.preview import TOP_K_ROWS, paginate, table_preview
 from cleave.operators.stats import dataset_stats
 from cleave.plans import credit
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job
-from cleave.plans.split_jobs import split_job
+from cleave.plans.split_jobs import METHODS, split_job
 from cleave.sources.parquet import parquet_scan
 from conftest import tables
 
@@ -221,3 +221,16 @@ def test_registry_keeps_one_record_per_dataset(spark, scratch):
     for data_id in (1, 2, 1):
         import_and_register(spark, rows, (("a", "int"),), f"{scratch}/d{data_id}", f"{scratch}/registry", data_id)
     assert sorted(r["data_id"] for r in spark.read.parquet(f"{scratch}/registry").collect()) == [1, 2]
+
+
+def test_every_split_method_meets_its_quota(spark):
+    root = tables("sf0.001")
+    rows = pq.read_table(f"{root}/{LOAN}").to_pylist()
+    found = {r["method"]: (r["n_a"], r["n_b"]) for r in credit.split_method_counts(spark, root).collect()}
+    assert set(found) == set(METHODS)
+    assert all(a + b == len(rows) for a, b in found.values())
+    assert found["rule_split"][0] == sum(r["Housing"] == "own" and (r["DurationInMonth"] or 0) > 24 for r in rows)
+    first = len(rows) * 35 // 100
+    assert found["percent_split"][0] == found["sort_split"][0]
+    assert found["percent_layered"] == found["percent_layered_random"]
+    assert abs(found["percent_split"][0] - first) <= 1
