@@ -8,6 +8,7 @@ from collections import Counter
 
 import made_up
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -29,7 +30,7 @@ def test_encoder_gives_the_tokenizers_own_ids(tokenizer_json):
     alphabet = [*" \n\t\r\x0b\x85\xa0 　\x1c\x00ab1!'sé²，.Ⅷ", "<|endoftext|>", "'ll", " the", "​"]
     texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(20_000)]
     own = Tokenizer.from_str(tokenizer_json).encode_batch(texts, add_special_tokens=False)
-    found = tokens.TextEncoder(tokenizer_json).encode(texts)
+    found = tokens.TextEncoder(tokenizer_json).encode(pa.array(texts))
     assert [np.array(e.ids, "<u4").tobytes() for e in own] == found
 
 
