@@ -3,8 +3,8 @@
 One view sees the words of a text, the other only what is known about the page:
 source, language, length and layout.  Both start from a bounded sample of labelled documents.
 In each round a view labels the unlabelled documents it is surest of and hands
-them to the other view as training examples.  At the end each view's scores are
-calibrated on labelled documents that neither was trained on, and combined.
+them to the other view as training examples.  At the end the scores of both are
+calibrated together on labelled documents that neither was trained on.
 """
 
 from __future__ import annotations
@@ -90,18 +90,26 @@ def fit(rows: np.ndarray, features: np.ndarray, n_features: int, good: np.ndarra
     return view
 
 
-def calibrated(view: View, scores: np.ndarray, good: np.ndarray) -> View:
-    """Set slope and offset so that the logistic of a score is a probability."""
-    a, b = 1.0, 0.0
+def calibrated(views: list[View], scores: np.ndarray, good: np.ndarray) -> list[View]:
+    """Set slopes and offsets so that the logistic of the views' summed evidence is a probability.
+
+    ``scores`` has a row per view.  All views are fitted at once: one by one, each
+    would hold the share of good documents, and their sum would count it twice.
+    """
+    x = np.concatenate([scores, np.ones((1, scores.shape[1]))])
+    start = np.append(np.ones(len(views)), 0.0)
+    at = start
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(a * scores + b, -30, 30)))
-        x = np.stack([scores, np.ones_like(scores)])
-        hessian = (x * (p * (1 - p))) @ x.T + 1e-3 * np.eye(2)
-        step = np.linalg.solve(hessian, x @ (p - good) + 1e-3 * np.array([a - 1, b]))
-        a, b = a - step[0], b - step[1]
+        p = 1 / (1 + np.exp(-np.clip(at @ x, -30, 30)))
+        hessian = (x * (p * (1 - p))) @ x.T + 1e-3 * np.eye(len(x))
+        step = np.linalg.solve(hessian, x @ (p - good) + 1e-3 * (at - start))
+        at = at - step
         if np.abs(step).max() < 1e-6:
             break
-    return View(view.weights, max(a, 0.0), b)
+    if (at[:-1] < 0).any():
+        # The others are fitted again without a view that would count against itself.
+        return calibrated(views, scores * (at[:-1] >= 0)[:, None], good)
+    return [View(v.weights, a if s.any() else 0.0, at[-1] / len(views)) for v, a, s in zip(views, at, scores)]
 
 
 def train(texts: pa.Array, facts: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> list[View]:
@@ -132,7 +140,7 @@ def train(texts: pa.Array, facts: np.ndarray, labels: np.ndarray, rounds: int =
                 taught[1 - v][picked[sure]] = label
         views = [fitted(v) for v in range(2)]
     good = labels[held_out] == 1
-    return [calibrated(view, view.scores(*sparse[v], n)[held_out], good) for v, view in enumerate(views)]
+    return calibrated(views, np.stack([view.scores(*s, n)[held_out] for view, s in zip(views, sparse)]), good)
 
 
 def combined(views: list[View], texts: pa.Array, facts: np.ndarray) -> np.ndarray:
