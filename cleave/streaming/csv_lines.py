@@ -1,119 +1,41 @@
 """Streaming CSV conversion: uploaded lines arriving in any order, across many batches.
 
-A file's width is the field count of its first kept record (the kept line with
-the smallest line number), and a row may only be written once that width is
-known, so that written rows are final.  Lines are cleaned and split on the JVM
-side exactly as in batch (:mod:`cleave.sources.csv`); the only Python is the
-per-file bookkeeping in ``applyInPandasWithState``:
-
-* the state holds the width once known, else the smallest kept line seen with
-  its field count, the blank line numbers seen, and the records waiting for
-  the width;
-* the width becomes known when every line before that smallest kept line has
-  arrived and was blank; waiting records are then written and later records
-  are written as they arrive.
-
-Output is yielded per Arrow batch, so once a file's width is known its rows
-flow through without being held; only records that arrive before the file's
-first kept record wait in the state (at most one micro-batch's share of that
-file, bounded with ``maxFilesPerTrigger``).  The Parquet file sink and the
-checkpoint make the output exactly-once.
+A file's width is the field count of its first kept record, and that record may
+arrive last or follow line numbers that never arrive.  So the stream only cleans
+and splits lines, exactly as in batch (:mod:`cleave.sources.csv`), and appends
+the records; it keeps no state, and the lines of one file spread over many tasks.
+Widths come from a small aggregate over the stored records and are joined to them
+when the result is read, which therefore equals the batch result over all lines
+that have arrived.  The Parquet file sink and the checkpoint store every record
+exactly once.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cleave.config import job_dir
-from cleave.sources.csv import SHOWN_COLUMNS, clean_line, split_fields
+from cleave.sources.csv import records, records_to_rows
+from cleave.sources.parquet import parquet_sink
 from cleave.streaming.sources import run_to_end, stream_table
 
-# The per-file state function is shipped to Python workers by value, so that
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_FIELDS = [f"f{i}" for i in range(SHOWN_COLUMNS)]
-_OUT = [f"_c{i}" for i in range(SHOWN_COLUMNS)]
-
-OUTPUT_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in _OUT)
-STATE_SCHEMA = "width int, first_line bigint, first_width int, blanks string, waiting string"
-
-
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Each line cleaned and split: kept flag, field count and the first shown fields."""
-    text = clean_line(F.col("line"), F.col("line_no"))
-    fields = split_fields(text)
-    kept = text != ""
-    return lines.select(
-        "file_name",
-        "line_no",
-        kept.alias("kept"),
-        F.when(kept, F.size(fields)).cast("int").alias("n_fields"),
-        *[F.when(kept, F.get(fields, i)).alias(f) for i, f in enumerate(_FIELDS)],
-    )
-
-
-def _shown(file_name: str, recs: pd.DataFrame, width: int) -> pd.DataFrame:
-    """Rows to write: fields at or past the file's width become null."""
-    out = pd.DataFrame({"file_name": file_name, "line_no": recs["line_no"].astype("int64")})
-    for i, (f, c) in enumerate(zip(_FIELDS, _OUT)):
-        out[c] = recs[f].astype(object).where(recs[f].notna(), None) if i < width else None
-    return out
+RECORD_SCHEMA = "file_name string, line_no bigint, n_fields int, fields array<string>"
 
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    file_name = key[0]
-    if state.exists:
-        width, first_line, first_width, blanks_json, waiting_json = state.get
-        blanks = set(json.loads(blanks_json))
-        waiting = [pd.DataFrame(json.loads(waiting_json), columns=["line_no", "n_fields", *_FIELDS])]
-    else:
-        width, first_line, first_width, blanks, waiting = None, None, None, set(), []
-    for pdf in batches:
-        kept = pdf["kept"].astype(bool)
-        recs = pdf.loc[kept, ["line_no", "n_fields", *_FIELDS]]
-        if width is not None:
-            if len(recs):
-                yield _shown(file_name, recs, width)
-            continue
-        blanks.update(int(n) for n in pdf.loc[~kept, "line_no"])
-        if len(recs):
-            waiting.append(recs)
-            low = recs.loc[recs["line_no"].idxmin()]
-            if first_line is None or int(low["line_no"]) < first_line:
-                first_line, first_width = int(low["line_no"]), int(low["n_fields"])
-        # Line numbers are unique per file, so every earlier line has arrived
-        # (blank) exactly when first_line - 1 blanks lie below it.
-        if first_line is not None and sum(1 for b in blanks if b < first_line) == first_line - 1:
-            width = first_width
-            pending = pd.concat(waiting, ignore_index=True)
-            waiting, blanks = [], set()
-            if len(pending):
-                yield _shown(file_name, pending, width)
-    pending = pd.concat(waiting, ignore_index=True) if waiting else pd.DataFrame(columns=["line_no", "n_fields", *_FIELDS])
-    rows = pending.astype(object).where(pending.notna(), None).values.tolist()
-    state.update((width, first_line, first_width, json.dumps(sorted(blanks)), json.dumps(rows)))
+def store_line_stream(lines: DataFrame, dest: str, checkpoint: str) -> None:
+    """Append the records of all uploaded lines that are new since ``checkpoint`` to ``dest``."""
+    run_to_end(records(lines).writeStream.format("parquet").outputMode("append"), checkpoint, dest)
 
 
-def convert_line_stream(lines: DataFrame) -> DataFrame:
-    """A stream of uploaded lines converted to final all-text rows."""
-    parsed = parsed_lines(lines)
-    return parsed.groupBy("file_name").applyInPandasWithState(
-        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The records stored in ``path`` so far, as all-text rows."""
+    return records_to_rows(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def upload_lines_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Uploaded lines read as a stream, converted and appended; returns the written rows."""
+    """Uploaded lines read as a stream and converted; returns the written rows."""
     base = job_dir(spark, "csv_lines_stream")
-    rows = convert_line_stream(stream_table(spark, root, "upload_lines"))
-    run_to_end(rows.writeStream.format("parquet").outputMode("append"), f"{base}/checkpoint", f"{base}/data")
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{base}/data")
+    store_line_stream(stream_table(spark, root, "upload_lines"), f"{base}/records", f"{base}/checkpoint")
+    rows = stored_rows(spark, f"{base}/records")
+    parquet_sink(rows, f"{base}/data", if_exists="error")
+    return spark.read.schema(rows.schema).parquet(f"{base}/data")

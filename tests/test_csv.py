@@ -11,8 +11,8 @@ import pytest
 
 from cleave.plans import uploads
 from cleave.sources.csv import lines_to_parquet, lines_to_rows
-from cleave.streaming.csv_lines import convert_line_stream
-from cleave.streaming.sources import run_to_end, stream_folder
+from cleave.streaming.csv_lines import store_line_stream, stored_rows, upload_lines_stream
+from cleave.streaming.sources import stream_folder
 from conftest import tables
 from csv_expected import convert
 
@@ -78,10 +78,19 @@ def test_stream_with_lines_out_of_order(spark, scratch):
         spark.createDataFrame(ordered[i:i + chunk], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
     like = spark.createDataFrame([], schema)
     stream = stream_folder(spark, f"{scratch}/in", like, max_files_per_trigger=1)
-    run_to_end(convert_line_stream(stream).writeStream.format("parquet"), f"{scratch}/ck", f"{scratch}/out")
-    got = collections.Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    store_line_stream(stream, f"{scratch}/out", f"{scratch}/ck")
+    got = collections.Counter(tuple(r) for r in stored_rows(spark, f"{scratch}/out").collect())
     want, _ = convert(rows)
     assert got == collections.Counter(want)
     # A restart with nothing new repeats nothing.
-    run_to_end(convert_line_stream(stream).writeStream.format("parquet"), f"{scratch}/ck", f"{scratch}/out")
-    assert spark.read.parquet(f"{scratch}/out").count() == len(want)
+    store_line_stream(stream, f"{scratch}/out", f"{scratch}/ck")
+    assert stored_rows(spark, f"{scratch}/out").count() == len(want)
+
+
+def test_stream_with_missing_line_numbers(spark, scratch):
+    # Lines made up for this test: "late" has no line 1 or 3, and its first record arrives last.
+    rows = [("late", 5, "a,b,c"), ("late", 4, "d"), ("late", 2, "e,f"), ("whole", 1, "g,h"), ("whole", 2, "i,j,k")]
+    schema = "file_name string, line_no bigint, line string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/upload_lines.parquet")
+    got = collections.Counter(tuple(r) for r in upload_lines_stream(spark, scratch).collect())
+    assert got == collections.Counter(convert(rows)[0])
