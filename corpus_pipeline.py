@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleave.config import shared_dir
-from cleave.llm.frames import documents
+from cleave.llm.frames import WORD, documents
 from cleave.llm.jaccard_join import one_of_each
 from cleave.llm.line_dedup import without_repeated_lines
 from cleave.llm.mixing import repeat_by_mix
@@ -30,7 +30,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated passages, and the documents that held nothing else."""
     left = without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.filter("n_deleted_lines = 0 or trim(text) <> ''").select(*docs.columns)
+    return left.filter((F.col("n_deleted_lines") == 0) | F.col("text").rlike(WORD)).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ def test_stages_hand_on_documents(spark, scratch):
     assert counts[0] > counts[1] >= counts[2] > counts[3] > 0 and counts[5] > 0
 
 
+def test_copies_with_blank_lines_leave_nothing(spark):
+    text = "\n\n".join(" ".join(f"{part}{i}" for i in range(60)) for part in "abc")
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i in range(3)], made_up.SCHEMA)
+    assert [r["doc_id"] for r in corpus_pipeline.line_dedup(spark, docs, "").collect()] == [0]
+
+
 def test_run(spark, scratch):
     made_up.documents(spark).write.parquet(f"{scratch}/documents.parquet")
     pieces = corpus_pipeline.run(spark, scratch)
