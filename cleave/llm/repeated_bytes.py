@@ -114,8 +114,30 @@ def repeated_digits(texts: DataFrame) -> DataFrame:
     )
 
 
+def packed_strings(digit: np.ndarray, columns: dict[str, np.ndarray], buckets: int):
+    """Rows of strings dealt by digit; of equal rows only the earliest, and the others as ``settled`` ranges.
+
+    ``settled`` holds key, begin and end, and is dealt by document.
+    """
+    rows, doc, start, first, last = (columns[c] for c in ("rows", "doc", "start", "first", "last"))
+    whole = np.ascontiguousarray(rows).view(f"S{SPAN}").ravel()
+    order = np.lexsort((start, doc, last, first, whole))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[order[1:]] != c[order[:-1]] for c in (whole, first, last)], axis=0)
+    earliest = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.zeros(len(order), bool)
+    later[order] = (doc[order] != doc[earliest]) | (start[order] != start[earliest])
+    key = columns["key"][later]
+    settled = np.stack([key, start[later] + first[later], start[later] + last[later] + LENGTH], axis=1)
+    left = {name: values[~later] for name, values in columns.items()}
+    yield from by_bucket(digit[~later], left | {"settled": np.zeros((len(digit) - len(key), 0))}, buckets)
+    yield from by_bucket(key.view(np.uint64), {name: np.zeros((len(key), 0)) for name in columns} | {"settled": settled}, buckets)
+
+
 def _later_strings(rows: np.ndarray, doc: np.ndarray, start: np.ndarray, first: np.ndarray, last: np.ndarray):
     """Of the strings in rows of SPAN bytes, those equal to one in an earlier place: (row, offset), sorted."""
+    if not len(rows):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     up, down = powers(SPAN)
     sums = np.zeros((len(rows), SPAN + 1), np.uint64)
     np.cumsum(BYTES[rows] * up[:SPAN], axis=1, out=sums[:, 1:])
@@ -151,7 +173,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
         def sent():
             digit, *columns = (np.concatenate(x) for x in zip(*held))
-            yield from by_bucket(digit, dict(zip(kinds, columns)), buckets)
+            yield from packed_strings(digit, dict(zip(kinds, columns)), buckets)
 
         for batch in batches:
             keys, docs = batch.column("key").to_numpy(), batch.column("doc_id").to_numpy()
@@ -184,7 +206,8 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
             yield from sent()
 
     def ranges(batches):
-        for x in whole_buckets(batches, {name: np.dtype(kind) for name, kind in kinds.items()}):
+        for x in whole_buckets(batches, {name: np.dtype(kind) for name, kind in (kinds | {"settled": np.int64}).items()}):
+            settled = x["settled"].reshape(-1, 3)
             row, offset = _later_strings(x["rows"].reshape(-1, SPAN), x["doc"], x["start"], x["first"], x["last"])
             new = np.ones(len(row), bool)
             new[1:] = (row[1:] != row[:-1]) | (offset[1:] != offset[:-1] + 1)
@@ -192,12 +215,11 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
             last = np.append(first[1:], len(row))[: len(first)] - 1
             begin = x["start"][row[first]] + offset[first]
             end = x["start"][row[last]] + offset[last] + LENGTH
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x["key"][row[first]]), pa.array(begin), pa.array(end)], names=["key", "begin", "end"]
-            )
+            found = np.concatenate([np.stack([x["key"][row[first]], begin, end], axis=1), settled])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.copy()], names=["key", "begin", "end"])
 
     return (
-        texts.mapInArrow(strings_of, "bucket int, " + ", ".join(f"`{name}` binary" for name in kinds))
+        texts.mapInArrow(strings_of, "bucket int, " + ", ".join(f"`{name}` binary" for name in [*kinds, "settled"]))
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(ranges, "key long, begin long, end long")

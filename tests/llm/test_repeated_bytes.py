@@ -49,6 +49,20 @@ def test_pieces_cut_and_joined_at_any_byte(spark, monkeypatch, seed):
     assert found(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)) == plain(docs)
 
 
+def test_a_task_sends_equal_rows_once():
+    n = 1000
+    columns = {
+        "rows": np.full((n, repeated_bytes.SPAN), 7, np.uint8), "key": np.arange(n) * 3, "doc": np.arange(n)[::-1].copy(),
+        "start": np.full(n, 5), "first": np.full(n, 2, np.uint8), "last": np.full(n, 9, np.uint8),
+    }
+    sent = [r for b in repeated_bytes.packed_strings(np.full(n, 11, np.uint64), columns, 16) for r in b.to_pylist()]
+    assert b"".join(r["rows"] for r in sent) == bytes([7] * repeated_bytes.SPAN)
+    assert b"".join(r["doc"] for r in sent) == bytes(8)
+    settled = np.frombuffer(b"".join(r["settled"] for r in sent), np.int64).reshape(-1, 3)
+    assert sorted(settled.tolist()) == [[3 * i, 7, 114] for i in range(n - 1)]
+    assert len({r["bucket"] for r in sent if r["settled"]}) == 16
+
+
 def test_odd_and_empty_tables(spark):
     rows = repeated_bytes.without_repeated_bytes(made_up.odd_ids(spark)).collect()
     removed = sorted((r["doc_id"] is not None, r["n_bytes"], r["n_removed"] > 0) for r in rows)
