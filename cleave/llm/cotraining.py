@@ -2,13 +2,14 @@
 
 One view sees the words of a text, the other only what is known about the page:
 source, language, length and layout.  Both start from a bounded sample of labelled documents.
-In each round a view labels the unlabelled documents it is surest of and hands
-them to the other view as training examples.  At the end the scores of both are
+In each round a view scores all other documents, labels those it is surest of and
+hands them to the other view as training examples.  At the end the scores of both are
 calibrated together on labelled documents that neither was trained on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleave.llm.frames import documents, text_or_empty
+from cleave.llm.frames import documents, fresh_path, same_text_key, stored, text_or_empty
 from cleave.llm.shingles import texts_in_chunks, word_hashes
 from cleave.sources.parquet import read_table
 
-#: Labelled documents and unlabelled ones that training may use, at most.
-LABELLED, UNLABELLED = 10_000, 4000
+#: Labelled documents that training may use, at most.
+LABELLED = 10_000
 #: Hashed words and hashed page facts.
 WORD_FEATURES, PAGE_FEATURES = 1 << 16, 1 << 10
-ROUNDS, TAUGHT_PER_ROUND = 3, 200
+#: Documents of either kind that a view hands on in a round, at most, and the least score of a sure one.
+ROUNDS, TAUGHT_PER_ROUND, SURE = 3, 200, 2
 
 
 @dataclass
@@ -112,89 +114,146 @@ def calibrated(views: list[View], scores: np.ndarray, good: np.ndarray) -> list[
     return [View(v.weights, a if s.any() else 0.0, at[-1] / len(views)) for v, a, s in zip(views, at, scores)]
 
 
-def train(texts: pa.Array, facts: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> list[View]:
-    """Co-train both views. ``labels`` is 1 for good, 0 for bad and -1 for unlabelled documents."""
-    n = len(labels)
-    sparse = [word_features(texts), (np.repeat(np.arange(n), facts.shape[1]), facts.ravel())]
+def unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(row, feature) of documents whose features are stored as 16-bit numbers."""
+    sizes = np.array([len(p) // 2 for p in packed], np.int64)
+    return np.repeat(np.arange(len(packed)), sizes), np.frombuffer(b"".join(packed), np.uint16).astype(np.int64)
+
+
+def featured(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``key`` and each view's features of every document, stored so that each round rereads only these."""
+
+    def features(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                rows, words = word_features(part.column("text"))
+                ends = np.searchsorted(rows, np.arange(1, part.num_rows))
+                words = [w.tobytes() for w in np.split(words.astype(np.uint16), ends)]
+                facts = [np.array(f, np.uint16).tobytes() for f in part.column("facts").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("key"), pa.array(words, pa.binary()), pa.array(facts, pa.binary())],
+                    names=["doc_id", "key", "words", "facts"],
+                )
+
+    rows = docs.select(
+        F.col("doc_id").cast("long"), same_text_key().alias("key"), F.col("text").cast("string"), F.array(*page_facts()).alias("facts")
+    )
+    table = rows.mapInArrow(features, "doc_id long, key long, words binary, facts binary")
+    return stored(table, fresh_path(docs.sparkSession, "features"))
+
+
+def surest(keys: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The documents with the lowest and the highest scores, as many of either kind as one round hands on."""
+    keys, at = np.unique(keys, return_index=True)
+    scores = scores[at]
+    order = np.argsort(scores, kind="stable")
+    bad, good = order[scores[order] < -SURE], order[scores[order] > SURE]
+    chosen = np.concatenate([bad[:TAUGHT_PER_ROUND], good[::-1][:TAUGHT_PER_ROUND]])
+    return keys[chosen], scores[chosen]
+
+
+def lessons(table: DataFrame, views: list[View], known: np.ndarray, learnt: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view the keys and scores of what the other is surest of, among all documents that are new to it.
+
+    ``known`` are the ids of labelled documents, ``learnt`` the keys handed to each view before.
+    """
+    shared = table.sparkSession.sparkContext.broadcast((views, known, learnt))
+
+    def candidates(batches):
+        views, known, learnt = shared.value
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * 2
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            free = ~np.isin(batch.column("doc_id").fill_null(-(1 << 63)).to_numpy(), known)
+            for v, name in enumerate(("words", "facts")):
+                scores = views[v].scores(*unpacked(batch.column(name).to_pylist()), len(keys))
+                new = free & ~np.isin(keys, learnt[1 - v])
+                best[v] = surest(np.append(best[v][0], keys[new]), np.append(best[v][1], scores[new]))
+        for v, (keys, scores) in enumerate(best):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys), v, np.int32)), pa.array(keys), pa.array(scores)], names=["view", "key", "score"]
+            )
+
+    found = table.mapInArrow(candidates, "view int, key long, score double").toPandas()
+    by_view = [found[found["view"] == 1 - v] for v in range(2)]
+    return [surest(x["key"].to_numpy(np.int64), x["score"].to_numpy(float)) for x in by_view]
+
+
+def train(packed: list[list[bytes]], good: np.ndarray, teach: Callable, rounds: int = ROUNDS) -> list[View]:
+    """Co-train both views on labelled documents, given as each view's features.
+
+    ``teach`` takes the views and returns, for each, the features and labels of
+    documents that the other one is sure of.
+    """
     sizes = [WORD_FEATURES, PAGE_FEATURES]
-    held_out = (labels >= 0) & (np.arange(n) % 4 == 3)
-    taught = [np.where(held_out, -1, labels) for _ in sparse]
-
-    def fitted(v: int) -> View:
-        rows, features = sparse[v]
-        known = np.flatnonzero(taught[v] >= 0)
-        number = np.full(n, -1)
-        number[known] = np.arange(len(known))
-        on = number[rows] >= 0
-        return fit(number[rows[on]], features[on], sizes[v], taught[v][known] == 1)
-
-    views = [fitted(v) for v in range(2)]
+    held_out = np.arange(len(good)) % 4 == 3
+    taught = [([x for x, out in zip(p, held_out) if not out], good[~held_out]) for p in packed]
+
+    def fitted() -> list[View]:
+        return [fit(*unpacked(examples), size, labels) for (examples, labels), size in zip(taught, sizes)]
+
+    views = fitted()
     for _ in range(rounds):
-        for v in range(2):
-            scores = views[v].scores(*sparse[v], n)
-            # Only what neither view has learnt yet, and only the surest of either kind.
-            free = np.flatnonzero((labels < 0) & (taught[1 - v] < 0))
-            order = free[np.argsort(scores[free])]
-            for picked, label in ((order[:TAUGHT_PER_ROUND], 0), (order[::-1][:TAUGHT_PER_ROUND], 1)):
-                sure = np.abs(scores[picked]) > 2
-                taught[1 - v][picked[sure]] = label
-        views = [fitted(v) for v in range(2)]
-    good = labels[held_out] == 1
-    return calibrated(views, np.stack([view.scores(*s, n)[held_out] for view, s in zip(views, sparse)]), good)
-
-
-def combined(views: list[View], texts: pa.Array, facts: np.ndarray) -> np.ndarray:
+        taught = [(old + new, np.append(labels, more)) for (old, labels), (new, more) in zip(taught, teach(views))]
+        views = fitted()
+    scores = [view.scores(*unpacked(p), len(good))[held_out] for view, p in zip(views, packed)]
+    return calibrated(views, np.stack(scores), good[held_out])
+
+
+def combined(views: list[View], packed: list[list[bytes]]) -> np.ndarray:
     """Probability that each document is good, from both views' evidence."""
-    n = len(facts)
-    sparse = [word_features(texts), (np.repeat(np.arange(n), facts.shape[1]), facts.ravel())]
-    total = sum(v.slope * v.scores(*s, n) + v.offset for v, s in zip(views, sparse))
+    total = sum(v.slope * v.scores(*unpacked(p), len(p)) + v.offset for v, p in zip(views, packed))
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A repeatable sample: the documents whose ids hash lowest, among the labelled and among all."""
-    by_hash = F.xxhash64("doc_id")
+def trained(table: DataFrame, labels: DataFrame, labelled: int) -> list[View] | None:
+    """Views trained on the labelled documents whose ids hash lowest and on the surest of all others."""
     known = labels.filter("doc_id is not null and quality is not null").select(
-        F.col("doc_id").alias("labelled_id"),
+        F.col("doc_id").cast("long").alias("labelled_id"),
         ((F.col("quality") == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)).cast("int").alias("good"),
     )
-    chosen = known.orderBy(F.xxhash64("labelled_id")).limit(labelled)
-    others = docs.select("doc_id").filter("doc_id is not null").orderBy(by_hash).limit(unlabelled)
-    ids = chosen.unionByName(others.select(F.col("doc_id").alias("labelled_id"), F.lit(-1).alias("good")))
-    # At most labelled + unlabelled rows of two numbers.
-    wanted = F.broadcast(ids.groupBy("labelled_id").agg(F.max("good").alias("good")))
-    rows = docs.join(wanted, F.col("doc_id") == F.col("labelled_id")).select(
-        "doc_id", F.col("text").cast("string").alias("text"), F.array(*page_facts()).alias("facts"), "good"
-    )
-    found = rows.toPandas().sort_values(["doc_id", "text"], kind="stable")
-    facts = np.array(found["facts"].tolist(), np.int64).reshape(len(found), len(page_facts()))
-    return pa.array(found["text"], pa.string()), facts, found["good"].to_numpy(np.int64)
-
-
-def score_quality(
-    docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED, threshold: float = 0.5
-) -> DataFrame:
+    chosen = known.orderBy(F.xxhash64("labelled_id")).limit(labelled).groupBy("labelled_id").agg(F.max("good").alias("good"))
+    # At most ``labelled`` rows of two numbers.
+    rows = table.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).drop("labelled_id").toPandas()
+    rows = rows.sort_values(["doc_id", "key"], kind="stable")
+    good = rows["good"].to_numpy(np.int64) == 1
+    if good.all() or not good.any():
+        return None
+    ids, learnt = rows["doc_id"].to_numpy(np.int64), [np.zeros(0, np.int64)] * 2
+
+    def teach(views: list[View]) -> list[tuple[list[bytes], np.ndarray]]:
+        new = lessons(table, views, ids, learnt)
+        wanted = np.unique(np.concatenate([keys for keys, _ in new])).tolist()
+        found = table.filter(F.col("key").isin(wanted)).select("key", "words", "facts").toPandas() if wanted else None
+        out = []
+        for v, (name, (keys, scores)) in enumerate(zip(("words", "facts"), new)):
+            features = dict(zip(found["key"], found[name])) if wanted else {}
+            out.append(([bytes(features[k]) for k in keys.tolist()], scores > 0))
+            learnt[v] = np.append(learnt[v], keys)
+        return out
+
+    return train([[bytes(x) for x in rows[name]] for name in ("words", "facts")], good, teach)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, threshold: float = 0.5) -> DataFrame:
     """Score every document with views trained on ``labels`` (``doc_id``, ``quality``, ``toxic``).
 
     Good means quality 1 and not toxic.  Training sees at most ``labelled``
-    labelled and ``unlabelled`` other documents; every row is scored.  Returns
+    labelled documents, and of all others the surest; every row is scored.  Returns
     ``doc_id``, ``score`` (probability of good) and ``kept``.  A null text is an
-    empty one.  Without labels every document scores 0.5 and is kept.
+    empty one.  Without labels of both kinds every document scores 0.5 and is kept.
     """
-    texts, facts, known = _sample(docs, labels, labelled, unlabelled)
-    views = train(texts, facts, known) if (known == 1).any() and (known == 0).any() else None
-    shared = docs.sparkSession.sparkContext.broadcast(views)
+    table = featured(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(trained(table, labels, labelled))
 
     def score(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                rows = np.array(part.column("facts").to_pylist(), np.int64).reshape(part.num_rows, -1)
-                found = combined(shared.value, part.column("text"), rows) if shared.value else np.full(part.num_rows, 0.5)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found)], names=["doc_id", "score"])
+            packed = [batch.column(name).to_pylist() for name in ("words", "facts")]
+            found = combined(shared.value, packed) if shared.value else np.full(batch.num_rows, 0.5)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], names=["doc_id", "score"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.array(*page_facts()).alias("facts"))
-    return rows.mapInArrow(score, "doc_id long, score double").withColumn("kept", F.col("score") >= threshold)
+    return table.mapInArrow(score, "doc_id long, score double").withColumn("kept", F.col("score") >= threshold)
 
 
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
