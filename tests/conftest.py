@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables, and DuckDB views over them."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import sys
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -16,15 +15,6 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_dir() -> str:
-    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return str(Path(data_dir()) / scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     os.environ.setdefault("PYTHONPATH", str(ROOT))
@@ -47,12 +37,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="cleave-test-")
-
-
-def duck(scale: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with one view per table of a scale folder, named after the table."""
-    con = duckdb.connect()
-    folder = Path(tables(scale))
-    for f in sorted(folder.glob("*.parquet")):
-        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
-    return con

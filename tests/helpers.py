@@ -1,10 +1,32 @@
-"""Comparison helpers for tests."""
+"""Test tables, DuckDB views over them, and comparison helpers."""
 
 from __future__ import annotations
 
 import collections
 import datetime as dt
 import decimal
+import os
+from pathlib import Path
+
+import duckdb
+
+
+def data_dir() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def tables(scale: str) -> str:
+    return str(Path(data_dir()) / scale)
+
+
+def duck(scale: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with one view per table of a scale folder, named after the table."""
+    con = duckdb.connect()
+    folder = Path(tables(scale))
+    for f in sorted(folder.glob("*.parquet")):
+        con.execute(f"CREATE VIEW {f.stem} AS SELECT * FROM read_parquet('{f}')")
+    return con
 
 
 def norm(v):

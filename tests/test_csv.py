@@ -13,7 +13,7 @@ from cleave.plans import uploads
 from cleave.sources.csv import lines_to_parquet, lines_to_rows
 from cleave.streaming.csv_lines import store_line_stream, stored_rows, upload_lines_stream
 from cleave.streaming.sources import stream_folder
-from conftest import tables
+from helpers import tables
 from csv_expected import convert
 
 # Made-up upload lines with the awkward cases: BOM, CR, blank first line,

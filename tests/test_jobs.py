@@ -14,7 +14,7 @@ from cleave.plans import credit
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job
 from cleave.plans.split_jobs import METHODS, split_job
 from cleave.sources.parquet import parquet_scan
-from conftest import tables
+from helpers import tables
 
 LOAN = "loan_applications.parquet"
 

@@ -9,7 +9,7 @@ import io
 import pytest
 
 from cleave.plans import catalog, credit, orders, registry, specs, uploads
-from conftest import tables
+from helpers import tables
 
 
 def plan_text(df) -> str:

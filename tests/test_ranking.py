@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cleave.operators import splits
 from cleave.operators.ranking import rank_within, row_index, seeded_shuffle
 from cleave.sources.parquet import parquet_scan
-from conftest import tables
+from helpers import tables
 
 
 def test_rank_within_hot_group_matches_brute_force(spark):

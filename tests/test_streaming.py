@@ -10,8 +10,7 @@ from cleave.plans.specs import validate_import_specs
 from cleave.streaming.imports import import_stream
 from cleave.streaming.sources import run_to_end, stream_folder, stream_table
 from cleave.streaming.splits import read_streamed_sides, stream_sides
-from conftest import tables
-from helpers import bag
+from helpers import bag, tables
 
 RULE = "Housing = 'own' AND DurationInMonth > 24"
 
