@@ -29,7 +29,9 @@ from cleave.llm.shingles import scrambled, shingle_sets
 from cleave.llm.tiles import in_tile_pairs
 
 #: Sizes within a band differ by this factor at most.
-BAND = 1.5
+BAND = 1.1
+#: Spare blocks, as a share of those in which two similar sets can differ.
+SPARE = 0.3
 #: Block fingerprints sorted together before they leave a task, and sets compared at once.
 ENTRIES, TILE = 2_000_000, 2048
 #: Bits of the sketch that goes with every set.
@@ -40,13 +42,12 @@ _NULL_ID = -(1 << 63)
 def bands(size: int, percent: int) -> list[tuple[int, int, int]]:
     """(band, blocks, spare blocks) that a set of ``size`` runs takes part in.
 
-    A set joins its own band, and the next one if a set there may be similar.
+    A set joins its own band, and every later one in which a set may be similar.
     """
-    own = _band_of(size)
-    found = [own]
-    if 100 * size >= percent * _first_size(own + 1):
-        found.append(own + 1)
-    return [(b, *_blocks(b, percent)) for b in found]
+    found = [_band_of(size)]
+    while 100 * size >= percent * _first_size(found[-1] + 1):
+        found.append(found[-1] + 1)
+    return [(b, *_blocks(b, percent)) for b in found if _first_size(b) < _first_size(b + 1)]
 
 
 @functools.cache
@@ -66,7 +67,7 @@ def _band_of(size: int) -> int:
 @functools.cache
 def _blocks(band: int, percent: int) -> tuple[int, int]:
     apart = most_apart(2 * (_first_size(band + 1) - 1), percent)
-    spare = math.ceil(0.15 * apart)
+    spare = math.ceil(SPARE * apart)
     return apart + 1 + spare, spare
 
 
@@ -84,8 +85,10 @@ def set_id(runs: np.ndarray) -> int:
 def block_fingerprints(runs: np.ndarray, percent: int) -> np.ndarray:
     """The set's blocks in each of its bands, each named by its content and place.
 
-    Blocks of fewer than two runs say little and are left out, unless the set
-    has more of them than the band has spare blocks.
+    Two similar sets agree in at least one block more than the band has spare
+    ones, so as many may be left out as there are spare ones: those of fewer than
+    two runs, which say little, or if these are too many, the empty ones, which
+    any two sets may share.
     """
     found = []
     for band, blocks, spare in bands(len(runs), percent):
@@ -96,8 +99,8 @@ def block_fingerprints(runs: np.ndarray, percent: int) -> np.ndarray:
         content = np.zeros(blocks, np.uint64)
         content[full] = np.bitwise_xor.reduceat(scrambled(runs[order]), (np.cumsum(held) - held)[full])
         names = scrambled(content + np.uint64(band << 32) + np.arange(blocks, dtype=np.uint64))
-        thin = held < 2
-        found.append(names[~thin] if thin.sum() <= spare else names)
+        left_out = next((held < n for n in (2, 1) if (held < n).sum() <= spare), held < 0)
+        found.append(names[~left_out])
     return np.concatenate(found)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import random
 import re
 
@@ -9,7 +10,7 @@ import made_up
 import numpy as np
 import pytest
 
-from cleave.llm import embedding_dedup, jaccard_join, tiles
+from cleave.llm import components, embedding_dedup, jaccard_join, tiles
 from cleave.llm.components import connected_components
 
 
@@ -32,9 +33,12 @@ def runs(text, n):
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-def test_components(spark):
+@pytest.mark.parametrize("hub", [10_000, 5])
+def test_components(spark, monkeypatch, hub):
+    monkeypatch.setattr(components, "HUB_LINKS", hub)
     rng = random.Random(2)
-    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(400, 460)]
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(180)] + [(i, i + 1) for i in range(400, 420)]
+    links += [(500, i) for i in range(501, 540)] + [(600, i) for i in range(560, 600)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     expected = smallest_reachable({n for link in links for n in link}, links)
     assert got == {n: c for n, c in expected.items() if n in got}
@@ -56,6 +60,19 @@ def test_similar_documents(spark, monkeypatch, words, percent, tile):
     assert got == {d: (len(s), component[d]) for d, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unrelated_sets_rarely_become_candidates(percent):
+    rng = np.random.default_rng(4)
+    sets = [rng.integers(0, 1 << 63, size, dtype=np.uint64) for size in rng.integers(8, 250, 2500)]
+    owners = {}
+    for i, runs in enumerate(sets):
+        for key in jaccard_join.block_fingerprints(runs, percent).tolist():
+            owners.setdefault(key, i)
+    links = [(i, owners[k]) for i, runs in enumerate(sets) for k in jaccard_join.block_fingerprints(runs, percent).tolist()]
+    families = collections.Counter(smallest_reachable(range(len(sets)), links).values())
+    assert max(families.values()) < len(sets) / 20
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = made_up.documents(spark)
     kept = jaccard_join.one_of_each(docs)
