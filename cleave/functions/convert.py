@@ -81,6 +81,35 @@ def text_to_timestamp(col: Column, target: T.DataType) -> Column:
     return F.coalesce(full, day.cast("timestamp")).cast(target)
 
 
+# Types that text can stand for, each with a bit of its own; earlier ones are preferred.
+TEXT_TYPES = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
+
+
+def fitting_types(text: Column) -> Column:
+    """The bits of all :data:`TEXT_TYPES` that a text without outer white space can stand for; null for null.
+
+    A column's types are what its values' bits have in common, so they can be
+    combined in any order with ``bit_and``.
+    """
+    whole = F.when(text.rlike(r"^[+-]?[0-9]+$"), text)
+    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?$"), text_to_date(F.substring(text, 1, 10)))
+    fits = {
+        "int": whole.try_cast("int").isNotNull(),
+        "bigint": whole.try_cast("bigint").isNotNull(),
+        "double": text_to_fractional(text, T.DoubleType()).isNotNull(),
+        "date": day.isNotNull() & (F.length(text) == 10),
+        "timestamp": day.isNotNull() & (F.length(text) > 10),
+    }
+    bits = [F.when(fits[name], F.lit(bit)).otherwise(F.lit(0)) for name, bit in TEXT_TYPES.items()]
+    return F.when(text.isNotNull(), sum(bits[1:], bits[0]))
+
+
+def preferred_type(bits: Column) -> Column:
+    """The first type among ``bits``, or string."""
+    found = [F.when(bits.bitwiseAND(F.lit(bit)) != 0, F.lit(name)) for name, bit in TEXT_TYPES.items()]
+    return F.coalesce(*found, F.lit("string"))
+
+
 def convert(col: Column, source: T.DataType, target: T.DataType) -> Column:
     """Expression converting ``col`` of type ``source`` to ``target`` by the import rules."""
     if source == target:

@@ -51,7 +51,12 @@ def row_fingerprint(df: DataFrame, columns: list[str] | None = None, name: str =
 
 def seeded_hash(seed: int, key: Column) -> Column:
     """52-bit integer from the MD5 of ``"<seed>_<key>"``; ``key`` must be text."""
-    digest = F.md5(F.concat(F.lit(f"{int(seed)}_"), key))
+    return seeded_hash_by(F.lit(int(seed)), key)
+
+
+def seeded_hash_by(seed: Column, key: Column) -> Column:
+    """:func:`seeded_hash` with the seed of each row in a column."""
+    digest = F.md5(F.concat(seed.cast("string"), F.lit("_"), key))
     return F.conv(F.substring(digest, 1, HASH_BITS // 4), 16, 10).cast("bigint")
 
 

@@ -27,8 +27,9 @@ from decimal import ROUND_FLOOR, Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cleave.config import fresh_name
+from cleave.config import fresh_name, fresh_names, shared_dir
 from cleave.functions.hashing import column, hash_threshold, row_fingerprint_col, seeded_hash, to_decimal
+from cleave.operators.filters import select_by_rule
 from cleave.operators.ranking import (
     INPUT_FILE,
     INPUT_ROW,
@@ -192,25 +193,49 @@ def _reverse(o: Column | str) -> Column:
     raise TypeError("percent_layered takes column names as order_by; the last rows win")
 
 
+def _judged(df: DataFrame, rule_sql: str | Column, flag: str, view: str | None, judged_by: Sequence[str]) -> DataFrame:
+    """``df`` with a column ``flag`` that is true where the rule is."""
+    if view is None:
+        rule = F.expr(rule_sql) if isinstance(rule_sql, str) else rule_sql
+        return df.withColumn(flag, F.coalesce(rule, F.lit(False)))
+    if not judged_by:
+        return select_by_rule(df, df, view, flag, rule_sql, where=False)
+    # Distinct rows are combined within tasks first, so a value that a large share
+    # of all rows hold is judged once.  The verdicts are written down, because Spark
+    # splits the hot side of a join only if neither side comes out of another join.
+    distinct = df.select(*[column(c) for c in judged_by]).distinct()
+    shared_dir(df.sparkSession)
+    true = select_by_rule(distinct, df, view, flag, rule_sql, where=True).checkpoint()
+    names = fresh_names(df, *[f"judged{i}" for i in range(len(judged_by))])
+    true = true.toDF(*names).withColumn(flag, F.lit(True))
+    same = [df[f"`{c.replace('`', '``')}`"].eqNullSafe(true[n]) for c, n in zip(judged_by, names)]
+    return df.join(true, same, "left").drop(*names).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
 def rule_split(
     df: DataFrame,
     rule_sql: str | Column,
     distinct_rest: bool = False,
     side_col: str = "side",
+    view: str | None = None,
+    judged_by: Sequence[str] = (),
 ) -> DataFrame:
     """A holds rows where the rule is true; B holds rows where it is false or NULL.
 
     ``rule_sql`` is any Spark SQL predicate over the columns.  With
     ``distinct_rest=True`` side B keeps each distinct remaining row once
     (the set-difference form); side A always keeps repeats.
+
+    With ``view``, the rule is SQL text that may query the whole input under that
+    name, as in ``id IN (SELECT DISTINCT id FROM loans WHERE amount > 9000)``.  If
+    such a rule looks at few columns of the row itself, name them in ``judged_by``:
+    each distinct combination is then judged once.
     """
     _check_side_col(df, side_col)
-    rule = F.expr(rule_sql) if isinstance(rule_sql, str) else rule_sql
-    holds = F.coalesce(rule, F.lit(False))
-    if not distinct_rest:
-        return df.select(*[column(c) for c in df.columns], _side(holds, side_col))
     flag = fresh_name(df, "holds")
-    flagged = df.withColumn(flag, holds)
+    flagged = _judged(df, rule_sql, flag, view, judged_by)
+    if not distinct_rest:
+        return flagged.select(*[column(c) for c in df.columns], _side(F.col(flag), side_col))
     side_a = flagged.where(F.col(flag)).drop(flag)
     side_b = flagged.where(~F.col(flag)).drop(flag).distinct()
     return side_a.withColumn(side_col, F.lit("a")).unionByName(side_b.withColumn(side_col, F.lit("b")))

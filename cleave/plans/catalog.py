@@ -34,6 +34,29 @@ def suggest_spark_types(columns: DataFrame) -> DataFrame:
     )
 
 
+def source_preview(reported: DataFrame, shown: DataFrame) -> DataFrame:
+    """A database table before import: what the driver reports of each column, and its first values.
+
+    ``reported`` has one row per column (repeated rows count once), ``shown`` is a
+    :func:`~cleave.operators.preview.table_preview` of rows that the database
+    limited, as :func:`~cleave.sources.jdbc.jdbc_preview` reads them.  Raises
+    ``ValueError`` for a dialect other than MySQL and Oracle.
+    """
+    dialects = {r[0] for r in reported.select(normalized_dialect(F.col("dialect"))).distinct().collect()}
+    if dialects - set(SUPPORTED_DIALECTS):
+        raise ValueError(f"unsupported database types: {sorted(map(str, dialects - set(SUPPORTED_DIALECTS)))}")
+    values = shown.select("column_name", F.col("values").alias("sample_data"))
+    return reported.distinct().join(values, "column_name", "left").select(
+        F.col("ordinal").alias("position"),
+        "column_name",
+        F.col("type_name").alias("source_type"),
+        "precision",
+        "scale",
+        suggest_type(F.col("dialect"), F.col("type_name"), F.col("scale")).alias("suggested_type"),
+        "sample_data",
+    )
+
+
 def search_tables(columns: DataFrame, query_str: str | None) -> DataFrame:
     """Base tables of supported sources whose name contains ``query_str``; blank lists all.
 

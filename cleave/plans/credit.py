@@ -21,7 +21,9 @@ from cleave.operators import splits
 from cleave.operators.filters import rule_filter
 from cleave.operators.preview import table_preview
 from cleave.operators.ranking import rank_within, seeded_shuffle
+from cleave.operators.profile import column_profile, side_balance
 from cleave.operators.stats import dataset_stats
+from cleave.plans.catalog import source_preview
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job, imported
 from cleave.plans.split_jobs import read_sides, split_job, write_sides
 from cleave.sources.parquet import read_table, table_path
@@ -32,6 +34,8 @@ SEED = 10
 
 # Rule of the rule splits: housing exactly 'own' and a duration over two years.
 SPLIT_RULE = "Housing = 'own' AND DurationInMonth > 24"
+# Rule that queries the table itself: applications of anyone who ever defaulted.
+PAST_DEFAULTERS_RULE = "id IN (SELECT DISTINCT id FROM applications WHERE Target = '1')"
 # Rule of the rule filter: new-car loans of at least 5000.
 FILTER_RULE = r"lower(regexp_replace(Purpose, '^\\s+|\\s+$', '')) = 'car_new' AND CreditAmount >= 5000.00"
 
@@ -189,6 +193,12 @@ def credit_rule_split_distinct_rest(spark: SparkSession, root: str) -> DataFrame
     return _written(spark, "rule_split_distinct_rest", labelled)
 
 
+def credit_rule_split_past_defaulters(spark: SparkSession, root: str) -> DataFrame:
+    """All applications of anyone who ever defaulted to A, so that no such applicant is on both sides; both sides written."""
+    labelled = splits.rule_split(_credit(spark, root), PAST_DEFAULTERS_RULE, view="applications", judged_by=["id"])
+    return _written(spark, "rule_split_past_defaulters", labelled)
+
+
 def credit_sort_split_asc(spark: SparkSession, root: str) -> DataFrame:
     """The smallest 35% by CreditAmount (nulls first, fingerprint ties) to A, written in split order."""
     labelled = splits.sort_split(_credit(spark, root), PERCENT, "CreditAmount", order=1)
@@ -232,17 +242,37 @@ def split_method_counts(spark: SparkSession, root: str) -> DataFrame:
 # Import, then split
 
 
-def import_then_layered_split(spark: SparkSession, root: str) -> DataFrame:
-    """Import, then a 20% test / 80% train split stratified by Target with exact quotas.
+def _imported_test_and_train(spark: SparkSession, root: str) -> DataFrame:
+    """The imported table with an exact 20% of each Target value on side A, picked by the raw row's fingerprint.
 
-    The key is the raw row's fingerprint, so the draw does not depend on how
-    values were converted.  Test (A) and train (B) are written as two datasets.
+    With that key the draw does not depend on how values were converted.
     """
     raw = _credit(spark, root)
     key = "__raw_fingerprint"
     conv = imported(raw.withColumn(key, row_fingerprint_col(raw)), CREDIT_SCHEMA + ((key, "string"),))
-    labelled = splits.percent_layered_random(conv, 0.2, "Target", SEED, key=F.col(key)).drop(key)
-    return _written(spark, "import_then_layered_split", labelled)
+    return splits.percent_layered_random(conv, 0.2, "Target", SEED, key=F.col(key)).drop(key)
+
+
+def import_then_layered_split(spark: SparkSession, root: str) -> DataFrame:
+    """Import, then write a 20% test (A) and an 80% train dataset (B), stratified by Target with exact quotas."""
+    return _written(spark, "import_then_layered_split", _imported_test_and_train(spark, root))
+
+
+def imported_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per declared column of the imported table: nulls, distinct values and rows of the commonest value."""
+    return column_profile(imported(_credit(spark, root), CREDIT_SCHEMA))
+
+
+def split_balance_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often each category value occurs in the test and in the train dataset."""
+    categories = [name for name, type_name in CREDIT_SCHEMA if type_name == "string" and name != "id"]
+    return side_balance(_imported_test_and_train(spark, root), categories)
+
+
+def database_table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The columns that the source database reports for the credit table, with the first 100 rows' values."""
+    shown = table_preview(_credit(spark, root, with_position=True), 100)
+    return source_preview(read_table(spark, root, "loan_source_columns"), shown)
 
 
 def import_then_sort_split(spark: SparkSession, root: str) -> DataFrame:
@@ -300,6 +330,11 @@ SELECT *, CASE WHEN Housing = 'own' AND DurationInMonth > 24 THEN 'a' ELSE 'b' E
 FROM loan_applications
 """
 
+RULE_SPLIT_PAST_DEFAULTERS_SQL = """
+SELECT *, CASE WHEN id IN (SELECT id FROM loan_applications WHERE Target = '1' AND id IS NOT NULL) THEN 'a' ELSE 'b' END AS side
+FROM loan_applications
+"""
+
 RULE_SPLIT_DISTINCT_REST_SQL = """
 SELECT *, 'a' AS side FROM loan_applications WHERE Housing = 'own' AND DurationInMonth > 24
 UNION ALL

@@ -80,7 +80,9 @@ def apply_method(df: DataFrame, method: str, params: dict) -> DataFrame:
     if method == "percent_layered_random":
         return splits.percent_layered_random(df, p["percent"], p["field"], int(p["seed"]), _col(p.get("key")))
     if method == "rule_split":
-        return splits.rule_split(df, p["rule_sql"], bool(p.get("distinct_rest", False)))
+        return splits.rule_split(
+            df, p["rule_sql"], bool(p.get("distinct_rest", False)), view=p.get("view"), judged_by=p.get("judged_by", ())
+        )
     if method == "sort_split":
         return splits.sort_split(df, p["percent"], p["field"], int(p.get("order", 1)), p.get("tie_break"))
     raise ValueError(f"unknown split method {method!r}; expected one of {', '.join(METHODS)}")

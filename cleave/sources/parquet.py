@@ -42,13 +42,15 @@ def parquet_sink(
     single_file: bool = False,
     sort_within: Sequence[Column | str] | None = None,
     if_exists: str = "overwrite",
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Write ``df`` as a Parquet dataset at ``path``.
 
     ``if_exists`` is ``"overwrite"`` (replace the dataset whole) or ``"error"``
     (refuse when the destination exists).  ``single_file`` funnels the rows into
     one task and is meant for small outputs only.  Rows keep their partition
-    order; ``sort_within`` sorts each output file.
+    order; ``sort_within`` sorts each output file.  ``partition_by`` makes a folder
+    for each combination of values.
     """
     out = drop_input_columns(df)
     if single_file:
@@ -56,7 +58,12 @@ def parquet_sink(
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     mode = {"overwrite": "overwrite", "error": "errorifexists"}[if_exists]
-    out.write.mode(mode).parquet(path)
+    out.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` into one folder for each value of ``columns``, replacing those folders alone."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 __all__ = [
@@ -65,5 +72,6 @@ __all__ = [
     "parquet_scan",
     "parquet_sink",
     "read_table",
+    "replace_partitions",
     "table_path",
 ]
