@@ -7,6 +7,7 @@ without that setting gets a fresh temporary folder of its own, as in tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import threading
 import uuid
@@ -39,9 +40,15 @@ def shared_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one run's outputs under the shared folder."""
-    return f"{shared_dir(spark)}/cleave-jobs/{name}-{uuid.uuid4().hex[:12]}"
+def job_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The folder under the shared folder for the outputs of job ``name`` over the tables in ``root``.
+
+    It is the same in every run, so that a rerun replaces what an earlier one
+    left, and a stream resumes.  Without ``root`` it is a new folder each time, for
+    jobs that refuse to write over anything.
+    """
+    run = hashlib.md5(root.rstrip("/").encode()).hexdigest() if root else uuid.uuid4().hex
+    return f"{shared_dir(spark)}/cleave-jobs/{name}-{run[:12]}"
 
 
 def fresh_name(df: DataFrame | list[str], stem: str) -> str:

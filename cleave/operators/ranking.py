@@ -120,6 +120,8 @@ def rank_within(
 ) -> tuple[DataFrame, int]:
     """Add each row's rank within its group under ``order_by``; return (frame, rows).
 
+    The frame comes in the order of groups and ranks.
+
     ``order_by`` should be a total order (end it with a unique tie-break) for a
     repeatable result; tied rows still get distinct, gap-free ranks.  ``base``
     is the rank of the first row (1 for ranks, 0 for positions).  A null group
@@ -183,10 +185,14 @@ def rank_within(
         before,
         total,
     )
-    if n_runs <= BROADCAST_ROWS:
+    small = n_runs <= BROADCAST_ROWS
+    if small:
         side = F.broadcast(side)
     cond = [frozen[pid] == side[r_pid]] + [frozen[k].eqNullSafe(side[rk]) for k, rk in zip(key_names, r_keys)]
     joined = frozen.join(side, cond, "inner")
+    if not small:
+        # A join by shuffle loses the order that a broadcast keeps.
+        joined = joined.sort(frozen[pid], frozen[local])
     rank = (F.col(before) + F.col(local) - F.col(start) + F.lit(base)).alias(rank_col)
     extra = [rank]
     if size_col:

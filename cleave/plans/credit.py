@@ -25,6 +25,7 @@ from cleave.operators.profile import column_profile, side_balance
 from cleave.operators.stats import dataset_stats
 from cleave.plans.catalog import source_preview
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job, imported
+from cleave.plans.normalize import normalize_types, reported_schema
 from cleave.plans.split_jobs import read_sides, split_job, write_sides
 from cleave.sources.parquet import read_table, table_path
 
@@ -44,9 +45,9 @@ def _credit(spark: SparkSession, root: str, with_position: bool = False) -> Data
     return read_table(spark, root, TABLE, with_position)
 
 
-def _written(spark: SparkSession, name: str, labelled: DataFrame) -> DataFrame:
+def _written(spark: SparkSession, root: str, name: str, labelled: DataFrame) -> DataFrame:
     """Write both sides of a labelled frame and return them read back."""
-    base = job_dir(spark, name)
+    base = job_dir(spark, name, root)
     write_sides(labelled, f"{base}/a", f"{base}/b")
     return read_sides(spark, f"{base}/a", f"{base}/b")
 
@@ -56,7 +57,7 @@ def _written(spark: SparkSession, name: str, labelled: DataFrame) -> DataFrame:
 
 def import_loan_applications(spark: SparkSession, root: str) -> DataFrame:
     """Import the credit table with its declared schema; return the written dataset."""
-    dest = job_dir(spark, "import") + "/data"
+    dest = job_dir(spark, "import", root) + "/data"
     import_job(_credit(spark, root), CREDIT_SCHEMA, dest)
     return spark.read.parquet(dest)
 
@@ -72,7 +73,7 @@ def import_cast_strict(spark: SparkSession, root: str) -> DataFrame:
     Returns one row: whether the dataset was written, the rows written, and
     the columns whose values refused the import.
     """
-    dest = job_dir(spark, "strict") + "/data"
+    dest = job_dir(spark, "strict", root) + "/data"
     schema = "written boolean, num_row bigint, refused_columns array<string>"
     try:
         result = import_job(_credit(spark, root), CREDIT_SCHEMA, dest, strict=True)
@@ -83,7 +84,7 @@ def import_cast_strict(spark: SparkSession, root: str) -> DataFrame:
 
 def import_and_register_credit(spark: SparkSession, root: str) -> DataFrame:
     """Import the credit table, then record its row and column counts as ready."""
-    base = job_dir(spark, "register")
+    base = job_dir(spark, "register", root)
     return import_and_register(spark, _credit(spark, root), CREDIT_SCHEMA, f"{base}/data", f"{base}/registry", 1)
 
 
@@ -149,27 +150,27 @@ def credit_rule_filter(spark: SparkSession, root: str) -> DataFrame:
 def credit_percent_split(spark: SparkSession, root: str) -> DataFrame:
     """The first 35% of rows in input order to A, the rest to B; both sides written."""
     labelled = splits.percent_split(_credit(spark, root, with_position=True), PERCENT, splits.INPUT_ORDER)
-    return _written(spark, "percent_split", labelled)
+    return _written(spark, root, "percent_split", labelled)
 
 
 def credit_percent_random_keyed(spark: SparkSession, root: str) -> DataFrame:
     """Each applicant id goes to A by its seeded hash (null id as empty text); both sides written."""
     df = _credit(spark, root)
     labelled = splits.percent_random(df, PERCENT, SEED, key=F.coalesce(F.col("id"), F.lit("")))
-    return _written(spark, "percent_random_keyed", labelled)
+    return _written(spark, root, "percent_random_keyed", labelled)
 
 
 def credit_percent_random_unkeyed(spark: SparkSession, root: str) -> DataFrame:
     """Each row goes to A with probability 0.35 under seed 10; both sides written."""
     labelled = splits.percent_random(_credit(spark, root, with_position=True), PERCENT, SEED)
-    return _written(spark, "percent_random_unkeyed", labelled)
+    return _written(spark, root, "percent_random_unkeyed", labelled)
 
 
 def credit_percent_layered(spark: SparkSession, root: str) -> DataFrame:
     """Per exact Target value, the last 35% of rows in input order to A; both sides written."""
     df = _credit(spark, root, with_position=True)
     labelled = splits.percent_layered(df, PERCENT, "Target", splits.INPUT_ORDER)
-    return _written(spark, "percent_layered", labelled)
+    return _written(spark, root, "percent_layered", labelled)
 
 
 def credit_percent_layered_random(spark: SparkSession, root: str) -> DataFrame:
@@ -178,37 +179,37 @@ def credit_percent_layered_random(spark: SparkSession, root: str) -> DataFrame:
     Each side is written in its rank order.
     """
     labelled = splits.percent_layered_random(_credit(spark, root), PERCENT, "Purpose", SEED)
-    return _written(spark, "percent_layered_random", labelled)
+    return _written(spark, root, "percent_layered_random", labelled)
 
 
 def credit_rule_split(spark: SparkSession, root: str) -> DataFrame:
     """Rows where the rule holds to A; false or NULL to B; both sides written."""
     labelled = splits.rule_split(_credit(spark, root), SPLIT_RULE)
-    return _written(spark, "rule_split", labelled)
+    return _written(spark, root, "rule_split", labelled)
 
 
 def credit_rule_split_distinct_rest(spark: SparkSession, root: str) -> DataFrame:
     """The rule split with side B reduced to distinct rows; both sides written."""
     labelled = splits.rule_split(_credit(spark, root), SPLIT_RULE, distinct_rest=True)
-    return _written(spark, "rule_split_distinct_rest", labelled)
+    return _written(spark, root, "rule_split_distinct_rest", labelled)
 
 
 def credit_rule_split_past_defaulters(spark: SparkSession, root: str) -> DataFrame:
     """All applications of anyone who ever defaulted to A, so that no such applicant is on both sides; both sides written."""
     labelled = splits.rule_split(_credit(spark, root), PAST_DEFAULTERS_RULE, view="applications", judged_by=["id"])
-    return _written(spark, "rule_split_past_defaulters", labelled)
+    return _written(spark, root, "rule_split_past_defaulters", labelled)
 
 
 def credit_sort_split_asc(spark: SparkSession, root: str) -> DataFrame:
     """The smallest 35% by CreditAmount (nulls first, fingerprint ties) to A, written in split order."""
     labelled = splits.sort_split(_credit(spark, root), PERCENT, "CreditAmount", order=1)
-    return _written(spark, "sort_split_asc", labelled)
+    return _written(spark, root, "sort_split_asc", labelled)
 
 
 def credit_sort_split_desc(spark: SparkSession, root: str) -> DataFrame:
     """The largest 35% by CreditAmount (nulls last, fingerprint ties) to A, written in split order."""
     labelled = splits.sort_split(_credit(spark, root), PERCENT, "CreditAmount", order=0)
-    return _written(spark, "sort_split_desc", labelled)
+    return _written(spark, root, "sort_split_desc", labelled)
 
 
 def credit_sort_split_hot_ties(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +234,7 @@ def split_method_counts(spark: SparkSession, root: str) -> DataFrame:
     }
     counts = []
     for method, params in methods.items():
-        out = job_dir(spark, method)
+        out = job_dir(spark, method, root)
         sides = split_job(spark, method, table_path(root, TABLE), f"{out}/a", f"{out}/b", **params)
         counts.append((method, sides.a, sides.b))
     return spark.createDataFrame(counts, "method string, n_a bigint, n_b bigint")
@@ -255,7 +256,7 @@ def _imported_test_and_train(spark: SparkSession, root: str) -> DataFrame:
 
 def import_then_layered_split(spark: SparkSession, root: str) -> DataFrame:
     """Import, then write a 20% test (A) and an 80% train dataset (B), stratified by Target with exact quotas."""
-    return _written(spark, "import_then_layered_split", _imported_test_and_train(spark, root))
+    return _written(spark, root, "import_then_layered_split", _imported_test_and_train(spark, root))
 
 
 def imported_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -269,6 +270,11 @@ def split_balance_report(spark: SparkSession, root: str) -> DataFrame:
     return side_balance(_imported_test_and_train(spark, root), categories)
 
 
+def normalize_credit_types(spark: SparkSession, root: str) -> DataFrame:
+    """The credit table in the canonical types that its source columns map to; columns without one stay as they are."""
+    return normalize_types(_credit(spark, root), reported_schema(read_table(spark, root, "loan_source_columns")), unsupported="keep")
+
+
 def database_table_preview(spark: SparkSession, root: str) -> DataFrame:
     """The columns that the source database reports for the credit table, with the first 100 rows' values."""
     shown = table_preview(_credit(spark, root, with_position=True), 100)
@@ -281,7 +287,7 @@ def import_then_sort_split(spark: SparkSession, root: str) -> DataFrame:
     key = "__raw_fingerprint"
     conv = imported(raw.withColumn(key, row_fingerprint_col(raw)), CREDIT_SCHEMA + ((key, "string"),))
     labelled = splits.sort_split(conv, 0.1, "CreditAmount", order=0, tie_break=[key]).drop(key)
-    return _written(spark, "import_then_sort_split", labelled)
+    return _written(spark, root, "import_then_sort_split", labelled)
 
 
 

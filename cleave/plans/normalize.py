@@ -46,6 +46,12 @@ def suggested_schema(catalog: DataFrame, source_id: int, schema_name: str | None
     return list(seen.items())
 
 
+def reported_schema(reported: DataFrame) -> list[tuple[str, str | None]]:
+    """``(column, suggested type or None)`` in ordinal order from the driver's report of one table."""
+    suggested = suggest_type(F.col("dialect"), F.col("type_name"), F.col("scale")).alias("suggested")
+    return [(r[1], r[2]) for r in reported.select("ordinal", "column_name", suggested).distinct().sort("ordinal").collect()]
+
+
 def suggested_from_jdbc_metadata(df: DataFrame, dialect: str) -> list[tuple[str, str | None]]:
     """Suggestions from the source type names and scales that a JDBC read keeps in field metadata."""
     out = []

@@ -93,7 +93,7 @@ def expired_upload_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded-file records to purge; the survivors are written as the new file registry."""
     files = read_table(spark, root, "local_files")
     kept = retention_filter(files, "status", "upload_time", RETENTION_AS_OF, RETENTION_DAYS)
-    parquet_sink(kept, job_dir(spark, "file_registry"))
+    parquet_sink(kept, job_dir(spark, "file_registry", root))
     return retention_filter(files, "status", "upload_time", RETENTION_AS_OF, RETENTION_DAYS, keep=False)
 
 

@@ -1,7 +1,7 @@
-"""Stand-in CSV upload made from the customer table, converted back to text columns.
+"""Hand a typed table over as headerless CSV, and read such a hand-over back.
 
-The customer table is written as headerless CSV with the library's CSV sink
-(the stand-in upload), then read back with the library's CSV source.
+Platforms that only take uploads get a table as CSV text; reading it back gives
+the all-text columns that an upload of the same files would have.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from cleave.sources.parquet import read_table
 
 
 def customer_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    base = job_dir(spark, "customer_csv")
+    """Write the customer table as headerless CSV; return what an upload of it reads."""
+    base = job_dir(spark, "customer_csv", root)
     customer = read_table(spark, root, "customer").select("c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment")
     write_csv(customer, f"{base}/csv")
     return read_csv_text(spark, f"{base}/csv", 5)

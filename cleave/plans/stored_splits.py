@@ -10,6 +10,9 @@ as a whole is replaced by every run.
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,17 @@ RANKED = ("percent_split", "percent_layered", "percent_layered_random", "sort_sp
 KEYS = ["request_id", "side"]
 
 
+@contextlib.contextmanager
+def unknown_if_malformed(spark: SparkSession) -> Iterator[None]:
+    """Rules that are planned inside compare text with numbers as unknown, not as an error, where it is none."""
+    strict = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", strict)
+
+
 def split_jobs(requests: DataFrame) -> DataFrame:
     """The valid requests with the parameters of their one method."""
     body = only_member(S.parse(F.col("config")))
@@ -78,7 +92,8 @@ def labelled_rows(jobs: DataFrame, inputs: DataFrame, path: str = "path", row_id
         return F.when(is_a, "a").otherwise("b").alias("side")
 
     out = [F.col("_job.request_id").alias("request_id"), *[column(c) for c in data]]
-    judged = rows.where(~method.isin(*RANKED)).select(*out, side(F.when(method == "rule_split", holds).otherwise(by_row)))
+    with unknown_if_malformed(inputs.sparkSession):
+        judged = rows.where(~method.isin(*RANKED)).select(*out, side(F.when(method == "rule_split", holds).otherwise(by_row)))
 
     layered = method.isin("percent_layered", "percent_layered_random")
     stratum = F.when(layered, _by_name(fields, lambda n: column(n).cast("string")))
@@ -125,11 +140,11 @@ def side_summary(requests: DataFrame, written: DataFrame, dest: str) -> DataFram
 
 def stored_split_rows(spark: SparkSession, root: str) -> DataFrame:
     """Run every stored split spec over its dataset; return all rows with their job and side."""
-    return run_stored_splits(read_table(spark, root, "split_requests"), read_table(spark, root, "split_inputs"), job_dir(spark, "stored_splits"))
+    return run_stored_splits(read_table(spark, root, "split_requests"), read_table(spark, root, "split_inputs"), job_dir(spark, "stored_splits", root))
 
 
 def stored_split_summary(spark: SparkSession, root: str) -> DataFrame:
     """Run every stored split spec; return rows and bytes of both sides, for the records of the new datasets."""
-    requests, dest = read_table(spark, root, "split_requests"), job_dir(spark, "split_summary")
+    requests, dest = read_table(spark, root, "split_requests"), job_dir(spark, "split_summary", root)
     written = run_stored_splits(requests, read_table(spark, root, "split_inputs"), dest)
     return side_summary(requests, written, dest)

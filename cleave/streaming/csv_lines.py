@@ -34,8 +34,8 @@ def stored_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def upload_lines_stream(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded lines read as a stream and converted; returns the written rows."""
-    base = job_dir(spark, "csv_lines_stream")
+    base = job_dir(spark, "csv_lines_stream", root)
     store_line_stream(stream_table(spark, root, "upload_lines"), f"{base}/records", f"{base}/checkpoint")
     rows = stored_rows(spark, f"{base}/records")
-    parquet_sink(rows, f"{base}/data", if_exists="error")
+    parquet_sink(rows, f"{base}/data")
     return spark.read.schema(rows.schema).parquet(f"{base}/data")

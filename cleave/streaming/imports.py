@@ -25,6 +25,6 @@ def import_stream(source: DataFrame, schema: Sequence[tuple[str, str]], dest: st
 
 def credit_import_stream(spark: SparkSession, root: str) -> DataFrame:
     """The credit table read as a stream and imported; returns the appended dataset."""
-    base = job_dir(spark, "import_stream")
+    base = job_dir(spark, "import_stream", root)
     import_stream(stream_table(spark, root, "loan_applications"), CREDIT_SCHEMA, f"{base}/data", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/data")

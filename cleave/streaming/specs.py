@@ -17,7 +17,7 @@ from cleave.streaming.sources import run_to_end, stream_table
 
 def import_spec_validation_stream(spark: SparkSession, root: str) -> DataFrame:
     """Import specs read as a stream and validated; returns the appended results."""
-    base = job_dir(spark, "import_spec_stream")
+    base = job_dir(spark, "import_spec_stream", root)
     jobs = stream_table(spark, root, "import_jobs")
     checked = validate_import_specs(jobs, read_table(spark, root, "datasets"))
     run_to_end(checked.writeStream.format("parquet").outputMode("append"), f"{base}/checkpoint", f"{base}/data")

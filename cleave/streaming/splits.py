@@ -53,7 +53,7 @@ def read_streamed_sides(spark: SparkSession, path_a: str, path_b: str, like: Dat
 
 
 def _split_stream(spark: SparkSession, root: str, name: str, label) -> DataFrame:
-    base = job_dir(spark, name)
+    base = job_dir(spark, name, root)
     source = stream_table(spark, root, "loan_applications")
     stream_sides(label(source), f"{base}/a", f"{base}/b", f"{base}/checkpoint")
     like = spark.read.parquet(f"{root.rstrip('/')}/loan_applications.parquet").limit(0)

@@ -188,6 +188,19 @@ def test_outputs_go_to_the_configured_shared_folder(spark):
     assert folder.replace("file:", "").startswith(configured.replace("file:", ""))
     assert job_dir(spark, "x").startswith(folder + "/cleave-jobs/x-")
     assert job_dir(spark, "x") != job_dir(spark, "x")
+    assert job_dir(spark, "x", "/data/") == job_dir(spark, "x", "/data") != job_dir(spark, "x", "/other")
+
+
+def test_a_rerun_replaces_its_copy(spark):
+    from cleave.streaming.csv_lines import upload_lines_stream
+
+    root = tables("sf0.001")
+    for job in (credit.credit_rule_split, upload_lines_stream):
+        first, again = job(spark, root), job(spark, root)
+        assert set(again.inputFiles()).isdisjoint(first.inputFiles())
+        assert again.count() == job(spark, root).count()
+        folders = {f.rsplit("/", 1)[0] for f in first.inputFiles()}
+        assert folders == {f.rsplit("/", 1)[0] for f in again.inputFiles()}
 
 
 def test_same_or_nested_folders_are_refused(spark, scratch):
