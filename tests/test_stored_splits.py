@@ -81,6 +81,12 @@ def test_stored_jobs_split_as_their_methods_do(spark, scratch):
     assert stored_splits.run_stored_splits(requests, inputs, f"{scratch}/out").count() == sum(len(x["a"]) + len(x["b"]) for x in found.values())
 
 
+def test_specs_without_a_method_are_left_out(spark):
+    requests = [(1, "{}"), (2, ""), (3, "[]"), (4, '{"rule_split": {}}')]
+    jobs = stored_splits.split_jobs(spark.createDataFrame(requests, "request_id long, config string"))
+    assert jobs.where("field IS NOT NULL").count() == jobs.count() == 0
+
+
 def test_specs_that_do_not_fit_are_refused(spark):
     inputs = spark.createDataFrame([("in", 1, "x")], "path string, row_id long, v string")
     base = {"input_path": "in", "output_path_a": "a", "output_path_b": "b", "percent": 0.5, "order": 1}
