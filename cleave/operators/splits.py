@@ -227,7 +227,7 @@ def rule_split(
     (the set-difference form); side A always keeps repeats.
 
     With ``view``, the rule is SQL text that may query the whole input under that
-    name, as in ``id IN (SELECT DISTINCT id FROM loans WHERE amount > 9000)``.  If
+    name, as in ``id IN (SELECT id FROM loans GROUP BY id HAVING max(amount) > 9000)``.  If
     such a rule looks at few columns of the row itself, name them in ``judged_by``:
     each distinct combination is then judged once.
     """

@@ -35,8 +35,9 @@ SEED = 10
 
 # Rule of the rule splits: housing exactly 'own' and a duration over two years.
 SPLIT_RULE = "Housing = 'own' AND DurationInMonth > 24"
-# Rule that queries the table itself: applications of anyone who ever defaulted.
-PAST_DEFAULTERS_RULE = "id IN (SELECT DISTINCT id FROM applications WHERE Target = '1')"
+# Rule that queries the table itself: applications of anyone who ever defaulted.  The
+# grouping combines a common id within tasks; Spark would drop a DISTINCT here.
+PAST_DEFAULTERS_RULE = "id IN (SELECT id FROM applications GROUP BY id HAVING count_if(Target = '1') > 0)"
 # Rule of the rule filter: new-car loans of at least 5000.
 FILTER_RULE = r"lower(regexp_replace(Purpose, '^\\s+|\\s+$', '')) = 'car_new' AND CreditAmount >= 5000.00"
 
