@@ -205,9 +205,10 @@ def _judged(df: DataFrame, rule_sql: str | Column, flag: str, view: str | None,
     # splits the hot side of a join only if neither side comes out of another join.
     distinct = df.select(*[column(c) for c in judged_by]).distinct()
     shared_dir(df.sparkSession)
-    true = select_by_rule(distinct, df, view, flag, rule_sql, where=True).checkpoint()
+    # A filter would be moved in front of the grouping, and then judge every row.
+    true = select_by_rule(distinct, df, view, flag, rule_sql, where=False).where(F.col(flag)).checkpoint()
     names = fresh_names(df, *[f"judged{i}" for i in range(len(judged_by))])
-    true = true.toDF(*names).withColumn(flag, F.lit(True))
+    true = true.toDF(*names, flag)
     same = [df[f"`{c.replace('`', '``')}`"].eqNullSafe(true[n]) for c, n in zip(judged_by, names)]
     return df.join(true, same, "left").drop(*names).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
