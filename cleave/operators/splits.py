@@ -200,15 +200,15 @@ def _judged(df: DataFrame, rule_sql: str | Column, flag: str, view: str | None,
         return df.withColumn(flag, F.coalesce(rule, F.lit(False)))
     if not judged_by:
         return select_by_rule(df, df, view, flag, rule_sql, where=False)
-    # Distinct rows are combined within tasks first, so a value that a large share
-    # of all rows hold is judged once.  The verdicts are written down, because Spark
-    # splits the hot side of a join only if neither side comes out of another join.
-    distinct = df.select(*[column(c) for c in judged_by]).distinct()
+    # Distinct rows are combined within tasks first, so a value that a large share of
+    # all rows hold is judged once.  They are written down, or Spark would move the
+    # rule in front of the grouping; so are the verdicts, because Spark splits the hot
+    # side of a join only if neither side comes out of another join.
     shared_dir(df.sparkSession)
-    # A filter would be moved in front of the grouping, and then judge every row.
-    true = select_by_rule(distinct, df, view, flag, rule_sql, where=False).where(F.col(flag)).checkpoint()
+    distinct = df.select(*[column(c) for c in judged_by]).distinct().checkpoint()
+    true = select_by_rule(distinct, df, view, flag, rule_sql, where=True).checkpoint()
     names = fresh_names(df, *[f"judged{i}" for i in range(len(judged_by))])
-    true = true.toDF(*names, flag)
+    true = true.toDF(*names).withColumn(flag, F.lit(True))
     same = [df[f"`{c.replace('`', '``')}`"].eqNullSafe(true[n]) for c, n in zip(judged_by, names)]
     return df.join(true, same, "left").drop(*names).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
