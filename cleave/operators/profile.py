@@ -29,10 +29,10 @@ def as_exact_text(df: DataFrame, name: str) -> Column:
     return value.cast("string")
 
 
-def _cells(df: DataFrame, names: Sequence[str], *others: str) -> DataFrame:
+def cells(df: DataFrame, names: Sequence[str], *others: str) -> DataFrame:
     """One row per row and column: ``position`` among ``names``, ``value`` as text, and the ``others``."""
-    cells = [F.struct(F.lit(i).alias("position"), as_exact_text(df, name).alias("value")) for i, name in enumerate(names, 1)]
-    return df.select(*others, F.inline(F.array(*cells)))
+    pairs = [F.struct(F.lit(i).alias("position"), as_exact_text(df, name).alias("value")) for i, name in enumerate(names, 1)]
+    return df.select(*others, F.inline(F.array(*pairs)))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     ``top_rows`` is the number of rows that hold the commonest value other than
     null.  Every column has a row, in a table without rows too.
     """
-    counts = _cells(df, df.columns).groupBy("position", "value").agg(F.count("*").alias("n"))
+    counts = cells(df, df.columns).groupBy("position", "value").agg(F.count("*").alias("n"))
     found = counts.groupBy("position").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_values"),
         F.count("value").alias("distinct_values"),
@@ -58,7 +58,7 @@ def side_balance(labelled: DataFrame, names: Sequence[str], side_col: str = "sid
 
     Null is a value of its own.  The shares of a side without rows are null.
     """
-    counts = _cells(labelled, names, side_col).groupBy("position", "value").agg(
+    counts = cells(labelled, names, side_col).groupBy("position", "value").agg(
         F.count_if(F.col(side_col) == "a").alias("rows_a"), F.count_if(F.col(side_col) == "b").alias("rows_b")
     )
     sides = labelled.agg(*[F.count_if(F.col(side_col) == side).alias(side) for side in "ab"]).first()

@@ -1,4 +1,4 @@
-"""The six ways to split a dataset in two.
+"""The ways to split a dataset in two.
 
 Every method returns the input rows, each exactly once, plus a side column
 holding ``'a'`` or ``'b'``; writing the two sides is the job of
@@ -13,6 +13,7 @@ percent_random         each row with probability ``p``; by a seeded key hash whe
                        a key is given, else by ``rand(seed)``
 percent_layered        the last ``floor(n * p)`` rows of each stratum in order
 percent_layered_random exactly ``floor(n * p)`` rows of each stratum, by seed
+percent_grouped        all rows of exactly ``floor(n * p)`` groups of each stratum, by seed
 rule_split             rows where a SQL predicate is true (false or NULL go to B)
 sort_split             the first ``floor(N * p)`` rows by a field, ascending
                        (NULLs first) or descending (NULLs last)
@@ -177,6 +178,31 @@ def percent_layered_random(
     return _layered(keyed, percent, fields, order, base_cols, side_col)
 
 
+def percent_grouped(
+    df: DataFrame,
+    percent,
+    group: str,
+    stratum: Column,
+    seed: int,
+    side_col: str = "side",
+) -> DataFrame:
+    """Whole groups go to A, exactly ``floor(n * p)`` of each stratum's ``n`` groups, picked by ``seed``.
+
+    ``stratum`` is an aggregate over a group's rows.  Groups are ranked within
+    their stratum by the seeded hash of their value as text, then by that text, so
+    neither repeated rows nor their order matter.  Rows without a group go to B.
+    """
+    _check_side_col(df, side_col)
+    name, layer = fresh_names(df, "group", "stratum")
+    groups = df.where(column(group).isNotNull()).groupBy(column(group).alias(name)).agg(stratum.alias(layer))
+    labelled = percent_layered_random(groups, percent, layer, seed, key=F.col(name).cast("string"), side_col=side_col)
+    # Written down, because Spark splits the hot side of a join only if neither side comes out of another join.
+    shared_dir(df.sparkSession)
+    held_out = labelled.where(F.col(side_col) == "a").select(name).checkpoint()
+    joined = df.join(held_out, column(group) == F.col(name), "left")
+    return joined.select(*[column(c) for c in df.columns], _side(F.col(name).isNotNull(), side_col))
+
+
 def _layered(df, percent, fields, order, base_cols, side_col):
     check_percent(percent)
     rank, size = fresh_name(df, "rank"), fresh_name(df, "size")

@@ -18,7 +18,9 @@ from cleave.config import job_dir
 from cleave.functions.convert import failure_counts
 from cleave.functions.hashing import row_fingerprint_col
 from cleave.operators import splits
+from cleave.operators.categories import harmonize
 from cleave.operators.filters import rule_filter
+from cleave.operators.history import with_history
 from cleave.operators.preview import table_preview
 from cleave.operators.ranking import rank_within, seeded_shuffle
 from cleave.operators.profile import column_profile, side_balance
@@ -27,7 +29,7 @@ from cleave.plans.catalog import source_preview
 from cleave.plans.imports import CREDIT_SCHEMA, ImportRefused, import_and_register, import_job, imported
 from cleave.plans.normalize import normalize_types, reported_schema
 from cleave.plans.split_jobs import read_sides, split_job, write_sides
-from cleave.sources.parquet import read_table, table_path
+from cleave.sources.parquet import parquet_sink, read_table, table_path
 
 TABLE = "loan_applications"
 PERCENT = 0.35
@@ -38,6 +40,10 @@ SPLIT_RULE = "Housing = 'own' AND DurationInMonth > 24"
 # Rule that queries the table itself: applications of anyone who ever defaulted.  The
 # grouping combines a common id within tasks; Spark would drop a DISTINCT here.
 PAST_DEFAULTERS_RULE = "id IN (SELECT id FROM applications GROUP BY id HAVING count_if(Target = '1') > 0)"
+# An application that ended in default.
+DEFAULTED = "Target = '1'"
+# Declared columns that hold categories.
+CATEGORIES = [name for name, type_name in CREDIT_SCHEMA if type_name == "string" and name != "id"]
 # Rule of the rule filter: new-car loans of at least 5000.
 FILTER_RULE = r"lower(regexp_replace(Purpose, '^\\s+|\\s+$', '')) = 'car_new' AND CreditAmount >= 5000.00"
 
@@ -267,8 +273,30 @@ def imported_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def split_balance_report(spark: SparkSession, root: str) -> DataFrame:
     """How often each category value occurs in the test and in the train dataset."""
-    categories = [name for name, type_name in CREDIT_SCHEMA if type_name == "string" and name != "id"]
-    return side_balance(_imported_test_and_train(spark, root), categories)
+    return side_balance(_imported_test_and_train(spark, root), CATEGORIES)
+
+
+def applicant_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each imported application with its applicant's earlier applications and defaults, to predict defaults from."""
+    names = ("previous_applications", "previous_defaults", "days_since_previous")
+    return with_history(imported(_credit(spark, root), CREDIT_SCHEMA), "id", "year1", F.expr(DEFAULTED), names)
+
+
+def applicant_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Import, then hold out 20% of the past defaulters and 20% of all other applicants with all their applications.
+
+    Nobody is in both datasets, so a model can't be tested on people it has seen; both sides written.
+    """
+    conv = imported(_credit(spark, root), CREDIT_SCHEMA)
+    labelled = splits.percent_grouped(conv, 0.2, "id", F.count_if(F.expr(DEFAULTED)) > 0, SEED)
+    return _written(spark, root, "applicant_holdout_split", labelled)
+
+
+def harmonize_credit_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The credit table with one spelling per category, written as a dataset to split by strata."""
+    base = job_dir(spark, "harmonize_categories", root)
+    parquet_sink(harmonize(_credit(spark, root), CATEGORIES, f"{base}/respellings"), f"{base}/data")
+    return spark.read.parquet(f"{base}/data")
 
 
 def normalize_credit_types(spark: SparkSession, root: str) -> DataFrame:
@@ -447,3 +475,35 @@ FROM ({CREDIT_IMPORT_SQL.replace("FROM loan_applications", ", raw_fp, raw_h FROM
 IMPORT_AND_REGISTER_SQL = """
 SELECT count(*)::BIGINT AS num_row, 23::INTEGER AS num_column FROM loan_applications
 """
+
+APPLICANT_HISTORY_FEATURES_SQL = f"""
+SELECT *,
+       CASE WHEN id IS NOT NULL AND year1 IS NOT NULL THEN count(*) OVER earlier END AS previous_applications,
+       CASE WHEN id IS NOT NULL AND year1 IS NOT NULL THEN count(*) FILTER (Target = '1') OVER earlier END AS previous_defaults,
+       CASE WHEN id IS NOT NULL THEN date_diff('day', max(year1) OVER earlier, year1) END AS days_since_previous
+FROM ({CREDIT_IMPORT_SQL})
+WINDOW earlier AS (PARTITION BY id ORDER BY year1 RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""
+
+APPLICANT_HOLDOUT_SPLIT_SQL = f"""
+WITH applicants AS (
+  SELECT id, coalesce(bool_or(Target = '1'), false) AS defaulted, ('0x' || substr(md5('10_' || id), 1, 13))::bigint AS h
+  FROM loan_applications WHERE id IS NOT NULL GROUP BY id
+), held_out AS (
+  SELECT id FROM applicants
+  QUALIFY row_number() OVER (PARTITION BY defaulted ORDER BY h, id) <= floor(count(*) OVER (PARTITION BY defaulted) * 0.2)
+)
+SELECT *, CASE WHEN id IN (SELECT id FROM held_out) THEN 'a' ELSE 'b' END AS side FROM ({CREDIT_IMPORT_SQL})
+"""
+
+HARMONIZE_CATEGORIES_SQL = """
+SELECT * EXCLUDE ({used}) REPLACE ({spellings}) FROM (SELECT *, {counts} FROM loan_applications)
+""".format(
+    used=", ".join(f"n_{c}" for c in CATEGORIES),
+    counts=", ".join(f"count(*) OVER (PARTITION BY {c}) AS n_{c}" for c in CATEGORIES),
+    spellings=", ".join(
+        f"CASE WHEN {c} IS NOT NULL THEN first_value({c}) OVER "
+        f"(PARTITION BY lower(trim({c}, E' \\t\\r\\n')) ORDER BY n_{c} DESC, {c}) END AS {c}"
+        for c in CATEGORIES
+    ),
+)
