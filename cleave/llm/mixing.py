@@ -2,10 +2,13 @@
 
 Each source's target is its weight's share of all words, no more than a fixed
 multiple of what the source holds.  Entropy balancing then gives every document
-a rate: among all rates that meet the targets, those closest to one copy each,
-measured per word.  They have the form exp(lambda) with one multiplier per
-source, found by Newton steps on the convex dual, and are rounded to whole
-copies so that each source's total stays near its target.
+a rate: among all rates that meet the targets, those closest to one copy of each
+document.  They have the form exp(multiplier * words), stopped at the most copies,
+with one multiplier per source: a source with too many words gives up long
+documents first, and one with too few repeats them first, so that as few documents
+as possible are left out or repeated.  Newton steps on the convex dual find all
+multipliers at once; each step sums gradient and curvature over the corpus.  The
+rates are rounded to whole copies so that each source's total stays near its target.
 """
 
 from __future__ import annotations
@@ -14,70 +17,109 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleave.llm.frames import WORD, checkpointed, documents, text_or_empty
+from cleave.operators.ranking import rank_within
 
 #: Weights of sources in order, repeating, and the most copies of a document.
 WEIGHTS, MOST_COPIES = (5, 2, 1), 3
 #: Documents rounded together; a larger source is dealt into several such groups.
 ROUND_TOGETHER = 8192
+#: Sources whose multipliers (six numbers each) are broadcast; more are joined.
+BROADCAST_SOURCES = 100_000
+#: How near the expected words of a source come to its target, and the most Newton steps to get there.
+TOLERANCE, STEPS = 1e-5, 100
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """Add each source's ``target``, the words to take of it, to one row per source with its ``source_size``.
+    """Add each source's ``number`` and ``target``, the words to take of it, to one row per source with its ``source_size``.
 
-    Sources are ordered by code point with null last and weighed in turn by
+    Sources are numbered from 0 by code point with null last and weighed in turn by
     ``weights``.  Targets share all words by weight, but stop at ``most`` times
     a source's size; the excess is shared again among the others until no target
     is above.  A source without words has target 0.
     """
-    by_name = Window.orderBy(F.col("source").isNull(), "source")
-    turn = F.row_number().over(by_name) % len(weights)
-    limit = F.col("source_size").cast("double") * most
-    weighed = (
-        sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, [weights[-1], *weights[:-1]])), turn + 1))
-        .withColumn("limit", limit)
-        .withColumn("fills_at", F.col("limit") / F.col("weight"))
-    )
-    # Below some level of words per unit of weight the sources are full; all others take that level.
-    by_level = Window.orderBy("fills_at", F.col("source").isNull(), "source")
-    full = F.coalesce(F.sum("limit").over(by_level.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    open_weight = F.sum("weight").over(by_level.rowsBetween(0, Window.unboundedFollowing))
-    all_words = F.sum("source_size").over(Window.partitionBy())
-    levels = weighed.withColumn("level", (all_words - full) / open_weight)
-    first_open = F.min(F.when(F.col("fills_at") >= F.col("level"), F.struct("fills_at", "level")))
-    return (
-        levels.withColumn("first_open", first_open.over(Window.partitionBy()))
-        .withColumn("target", F.least("limit", F.coalesce(F.col("first_open.level") * F.col("weight"), F.col("limit"))))
-        .drop("weight", "limit", "fills_at", "level", "first_open")
-    )
-
-
-def newton_rate(size: Column, target: Column, most: int = MOST_COPIES, steps: int = 64) -> Column:
-    """exp(lambda) with size * exp(lambda) = target, by Newton steps on the dual from its upper limit.
-
-    The gradient is convex, so steps from above never overshoot: one step per
-    factor e between the limit and the target, then quadratic convergence.
+    if min(weights) <= 0 or most < 1:
+        raise ValueError("weights must be above 0 and most at least 1")
+    numbered, _ = rank_within(sizes, [F.col("source").isNull().asc(), F.col("source").asc()], rank_col="number", base=0)
+    turn = (F.col("number") % len(weights) + 1).cast("int")
+    weight, limit = F.element_at(F.array(*map(F.lit, weights)), turn), F.col("source_size") * most
+    level, full = None, F.lit(False)
+    while True:
+        # Words per unit of weight, once the sources that are full below that level have taken their limit.
+        words, taken, open_weight = numbered.agg(
+            F.sum("source_size"), F.sum(F.when(full, limit)), F.sum(F.when(~full, weight))
+        ).first()
+        above = ((words or 0) - (taken or 0)) / open_weight if open_weight else math.inf
+        if above == level or not open_weight:
+            return numbered.withColumn("target", F.least(limit.cast("double"), F.lit(above) * weight))
+        level, full = above, limit < F.lit(above) * weight
+
+
+def copy_rate(size: Column, multiplier: Column, most: int) -> Column:
+    """Copies to expect of a document with ``size`` words."""
+    return F.exp(F.least(multiplier * size, F.lit(math.log(most))))
+
+
+def multipliers(histogram: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """The ``multiplier`` of each source ``number``, with which its expected words meet its ``target``.
+
+    ``histogram`` counts documents (``n``) per ``number`` and ``size`` above 0.
+    Newton steps go by the logarithm of the words; one that leaves the interval known
+    to hold the multiplier is replaced by the interval's middle.
     """
-    start = F.lit(math.log(most))
-    multiplier = F.aggregate(
-        F.sequence(F.lit(1), F.lit(steps)), start, lambda at, _: at - 1 + target / size * F.exp(-at)
+    few = targets.count() <= BROADCAST_SOURCES
+    top = math.log(most)
+    at, low, high, goal = F.col("multiplier"), F.col("low"), F.col("high"), F.col("target")
+    full, missing = goal >= F.col("source_size") * most, goal < F.col("source_size")
+    # A document has at least one word, so these ends take too few and too many words.
+    state = targets.where("source_size > 0").select(
+        "number",
+        "target",
+        F.when(full, top).otherwise(0.0).alias("multiplier"),
+        F.when(missing, F.log(goal / F.col("source_size"))).otherwise(0.0).alias("low"),
+        F.when(missing, 0.0).otherwise(top).alias("high"),
+        F.lit(False).alias("met"),
     )
-    return F.when((size > 0) & (target > 0), F.least(F.exp(multiplier), F.lit(float(most)))).otherwise(0.0)
+    for _ in range(STEPS):
+        rate = copy_rate(F.col("size"), at, most)
+        words = F.col("size") * F.col("n") * rate
+        moving = F.when(at * F.col("size") < top, words * F.col("size")).otherwise(0.0)
+
+        def exact(x: Column) -> Column:
+            """A sum that doesn't depend on the order of rows, so that reruns agree."""
+            return F.sum(x.cast("decimal(38,6)")).cast("double")
+
+        sums = (
+            histogram.join(F.broadcast(state) if few else state, "number")
+            .groupBy("number", "target", "multiplier", "low", "high")
+            .agg(exact(words).alias("words"), exact(moving).alias("slope"))
+            .withColumn("low", F.when(F.col("words") < goal, at).otherwise(low))
+            .withColumn("high", F.when(F.col("words") > goal, at).otherwise(high))
+            .withColumn("met", F.abs(F.col("words") - goal) <= goal * TOLERANCE)
+        )
+        newton = at - F.try_divide(F.log(F.col("words") / goal) * F.col("words"), F.col("slope"))
+        step = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        state = checkpointed(
+            sums.select("number", "target", F.when(F.col("met"), at).otherwise(step).alias("multiplier"), "low", "high", "met")
+        )
+        if state.where("not met").isEmpty():
+            break
+    return state.select("number", "multiplier")
 
 
 def _round_to_copies(rows: pd.DataFrame) -> pd.DataFrame:
     """Whole copies from large documents to small ones, each making up for the error so far."""
     rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
-    rate, error, copies = float(rows["rate"].iloc[0]), 0.0, []
-    low, high = math.floor(rate + 1e-9), math.ceil(rate - 1e-9)
-    for words in (rows["size"] * rows["alike"]).tolist():
+    error, copies = 0.0, []
+    for rate, words in zip(rows["rate"].tolist(), (rows["size"] * rows["alike"]).tolist()):
+        low, high = math.floor(rate + 1e-9), math.ceil(rate - 1e-9)
         n = min(max(math.floor(rate + (error / words if words else 0) + 0.5), low), high)
         error += (rate - n) * words
         copies.append(n)
-    return rows.drop(columns=["rate", "salt"]).assign(copies=np.array(copies, np.int32))
+    return rows.drop(columns=["salt"]).assign(copies=np.array(copies, np.int32))
 
 
 def mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -85,9 +127,9 @@ def mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
 
     Returns one row per distinct ``doc_id``, ``source`` and ``size`` (words of
     the whole text, 0 for a null one) with ``alike``, the rows that share them
-    and get the same copies each, ``source_size``, ``target`` and ``copies``
-    between 0 and ``most``.  The result depends on the rows alone, not on their
-    order or partitions.
+    and get the same copies each, ``source_size``, ``target``, ``rate`` and
+    ``copies`` between 0 and ``most``.  A document without words is taken once.  The
+    result depends on the rows alone, not on their order or partitions.
     """
     sized = checkpointed(
         docs.select(
@@ -98,24 +140,27 @@ def mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
         .groupBy("doc_id", "source", "size")
         .agg(F.count("*").alias("alike"))
     )
-    sizes = sized.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("alike")).alias("source_size"), F.count("*").alias("n_docs")
-    )
-    rates = source_targets(sizes, weights, most).select(
-        F.col("source").alias("of_source"),
+    histogram = checkpointed(sized.groupBy("source", "size").agg(F.sum("alike").alias("n")))
+    sizes = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs"))
+    targets = checkpointed(source_targets(sizes, weights, most).withColumnRenamed("source", "of_source"))
+    same_source = F.col("source").eqNullSafe(F.col("of_source"))
+    counted = checkpointed(histogram.where("size > 0").join(targets, same_source).select("number", "size", "n"))
+    rates = targets.join(multipliers(counted, targets, most), "number", "left").select(
+        "of_source",
         "source_size",
         "target",
-        newton_rate(F.col("source_size"), F.col("target"), most).alias("rate"),
+        F.coalesce("multiplier", F.lit(0.0)).alias("multiplier"),
         F.ceil(F.col("n_docs") / ROUND_TOGETHER).alias("groups"),
     )
     return (
-        sized.join(rates, F.col("source").eqNullSafe(F.col("of_source")))
+        sized.join(rates, same_source)
+        .withColumn("rate", copy_rate(F.col("size"), F.col("multiplier"), most))
         .withColumn("salt", F.pmod(F.xxhash64("doc_id"), "groups"))
         .select("doc_id", "source", "size", "alike", "source_size", "target", "rate", "salt")
         .groupBy("source", "salt")
         .applyInPandas(
             _round_to_copies,
-            "doc_id long, source string, size long, alike long, source_size long, target double, copies int",
+            "doc_id long, source string, size long, alike long, source_size long, target double, rate double, copies int",
         )
     )
 
