@@ -34,8 +34,8 @@ BAND = 1.1
 SPARE = 0.3
 #: Block fingerprints sorted together before they leave a task, and sets compared at once.
 ENTRIES, TILE = 2_000_000, 2048
-#: Bits of the sketch that goes with every set.
-SKETCH_BITS = 1024
+#: Bits of the sketch that goes with every set: at least, and at most for very long texts.
+SKETCH_BITS, MOST_BITS = 1024, 1 << 17
 _NULL_ID = -(1 << 63)
 
 
@@ -152,7 +152,7 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             sets, sizes = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-            sketches = np.zeros((len(ids), SKETCH_BITS // 64), np.uint64)
+            sketches = [np.zeros(SKETCH_BITS // 64, np.uint64)] * len(ids)
             for i, runs in enumerate(shingle_sets(batch.column("text"), n)):
                 if not len(runs):
                     continue
@@ -166,7 +166,7 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 if held >= ENTRIES:
                     yield from flushed()
                     keys, owners, held, seen, turn = [], [], 0, set(), turn + 1
-            yield packed("doc", [turn % buckets], [ids.astype(np.int64)], [sets], [sizes], [sketches])
+            yield packed("doc", [turn % buckets], [ids.astype(np.int64)], [sets], [sizes], [np.concatenate(sketches)])
             turn += 1
         if held:
             yield from flushed()
@@ -191,9 +191,10 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     yield rows("link", a, b)
                     continue
                 if row["kind"] == "doc":
-                    size = SKETCH_BITS // 8
-                    sketches = [row["sketch"][i * size : (i + 1) * size] for i in range(len(a))]
-                    yield rows("doc", a, b, np.frombuffer(row["n"], np.int64), sketches)
+                    sizes = np.frombuffer(row["n"], np.int64)
+                    ends = np.cumsum([sketch_bits(int(n)) // 8 for n in sizes]).tolist()
+                    sketches = [row["sketch"][start:end] for start, end in zip([0, *ends], ends)]
+                    yield rows("doc", a, b, sizes, sketches)
                     continue
                 if row["bucket"] != current and keys:
                     yield linked()
@@ -213,12 +214,23 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
     )
 
 
+def sketch_bits(size: int) -> int:
+    """Bits in the sketch of a set of ``size`` runs: with fewer bits than runs, chance would hide how far sets are apart."""
+    return min(max(SKETCH_BITS, 1 << (size - 1).bit_length()), MOST_BITS)
+
+
 def parity_sketch(runs: np.ndarray) -> np.ndarray:
     """A bit sketch in which every run flips one bit: two differ in no more bits than the sets have runs apart."""
-    flips = np.bincount((runs >> np.uint64(20)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1
+    bits = sketch_bits(len(runs))
+    flips = np.bincount((runs >> np.uint64(20)) % np.uint64(bits), minlength=bits) & 1
     return np.packbits(flips.astype(bool)).view(np.uint64)
 
 
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same set has in fewer ``words`` of 64 bits."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words))
+
+
 def similar_roots(sizes, sketches, first, second, percent: int, sets: list[np.ndarray] | None = None) -> np.ndarray:
     """The components that similar pairs of a ``first`` and a ``second`` set form, by the number of one member.
 
@@ -226,11 +238,25 @@ def similar_roots(sizes, sketches, first, second, percent: int, sets: list[np.nd
     """
     roots = np.arange(len(sizes))
     others = np.flatnonzero(second)
+    others = others[np.argsort(sizes[others], kind="stable")]
+    widths = np.array([len(sketches[j]) for j in others])
+    # By width, the sketches of all sets that have at least that many words, side by side.
+    narrowed = {w: np.stack([folded(sketches[j], w) for j in others[widths >= w]], 1) for w in np.unique(widths).tolist()}
+    lows = np.searchsorted(100 * sizes[others], percent * sizes)
+    highs = np.searchsorted(percent * sizes[others], 100 * sizes, "right")
     for i in np.flatnonzero(first):
-        like = 100 * np.minimum(sizes[i], sizes[others]) >= percent * np.maximum(sizes[i], sizes[others])
-        near = others[like & (roots[others] != roots[i])]
-        differ = np.bitwise_count(sketches[near] ^ sketches[i]).sum(1)
-        near = near[differ <= most_apart(sizes[near] + sizes[i], percent)]
+        low, high = lows[i], highs[i]
+        if low == high:
+            continue
+        # Larger sets have wider sketches, so the smallest one sets the width.
+        width = min(int(widths[low]), len(sketches[i]))
+        if width not in narrowed:
+            narrowed[width] = np.stack([folded(sketches[j], width) for j in others[widths >= width]], 1)
+        before = int((widths < width).sum())
+        apart = narrowed[width][:, low - before : high - before] ^ folded(sketches[i], width)[:, None]
+        near = others[low:high]
+        near = near[np.bitwise_count(apart).sum(0, np.int64) <= most_apart(sizes[near] + sizes[i], percent)]
+        near = near[roots[near] != roots[i]]
         if sets is None:
             if len(near):
                 roots[np.isin(roots, roots[near])] = roots[i]
@@ -258,7 +284,7 @@ def _in_tiles(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
 
 def _roots_as_links(group: pd.DataFrame, percent: int, sets: list[np.ndarray] | None = None) -> pd.DataFrame:
     first, second = (group["own_tile"].to_numpy() == group[t].iloc[0] for t in ("tile_a", "tile_b"))
-    sketches = np.stack([np.frombuffer(x, np.uint64) for x in group["sketch"]])
+    sketches = [np.frombuffer(x, np.uint64) for x in group["sketch"]]
     roots = similar_roots(group["n"].to_numpy(), sketches, first, second, percent, sets)
     names, linked = group["set"].to_numpy(), roots != np.arange(len(roots))
     return pd.DataFrame({"a": names[linked], "b": names[roots[linked]]})

@@ -73,6 +73,17 @@ def test_unrelated_sets_rarely_become_candidates(percent):
     assert max(families.values()) < len(sets) / 20
 
 
+def test_sketches_tell_long_sets_apart():
+    rng = np.random.default_rng(6)
+    sets = [rng.integers(0, 1 << 63, size, dtype=np.uint64) for size in (900, 1100, 2040, 2050, 4000, 4200, 5000, 5100)]
+    # Similar to the third and the fifth set, with sketches of another width and of the same.
+    sets += [np.concatenate([sets[i], rng.integers(0, 1 << 63, 90, dtype=np.uint64)]) for i in (2, 4)]
+    everyone = np.ones(len(sets), bool)
+    sizes, sketches = np.array([len(x) for x in sets]), [jaccard_join.parity_sketch(x) for x in sets]
+    roots = jaccard_join.similar_roots(sizes, sketches, everyone, everyone, 80).tolist()
+    assert roots[2] == roots[8] and roots[4] == roots[9] and len(set(roots)) == 8
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = made_up.documents(spark)
     kept = jaccard_join.one_of_each(docs)
