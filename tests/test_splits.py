@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import collections
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from cleave.operators import splits
+from cleave.operators.ranking import rank_within
 
 EDGE_ROWS = [(0, "x", 50), (1, "x", 10), (2, "x", 40), (3, "x", 10), (4, "y", None), (5, None, 30), (6, None, 20)]
 
@@ -140,3 +142,28 @@ def test_no_helper_column_leaks(spark, edge):
         splits.sort_split(edge, 0.5, "score"),
     ):
         assert out.columns == ["id", "grp", "score", "side"]
+
+
+@pytest.mark.parametrize("broadcast_rows", [500_000, 0])
+def test_layered_random_ranks_few_rows(spark, monkeypatch, broadcast_rows):
+    # One large stratum, one of copies, many small ones, and rows without a key.
+    rows = [(i, "hot") for i in range(4000)] + [(-1, "same")] * 300 + [(i, f"g{i % 150}") for i in range(900)]
+    rows += [(i, None) for i in range(40)] + [(None, "hot"), (None, "g1")]
+    df = spark.createDataFrame(rows, "id long, grp string").repartition(7)
+    ranked = []
+
+    def counted(part, *args, **kwargs):
+        ranked.append(part.count())
+        return rank_within(part, *args, **kwargs)
+
+    monkeypatch.setattr(splits, "rank_within", counted)
+    monkeypatch.setattr(splits, "BROADCAST_ROWS", broadcast_rows)
+    got = splits.percent_layered_random(df, 0.35, "grp", 10, key=F.col("id").cast("string")).collect()
+    strata = collections.defaultdict(list)
+    for i, group in rows:
+        h = -1 if i is None else int(hashlib.md5(f"10_{i}".encode()).hexdigest()[:13], 16)
+        strata[group].append((h, str(i), i))
+    want = collections.Counter((i, g) for g, found in strata.items() for _, _, i in sorted(found, key=lambda x: x[:2])[: splits.quota(len(found), 0.35)])
+    assert collections.Counter((r["id"], r["grp"]) for r in got if r["side"] == "a") == want
+    assert collections.Counter((r["id"], r["grp"]) for r in got) == collections.Counter(rows)
+    assert sum(ranked) < 600
