@@ -76,7 +76,8 @@ def labelled_rows(jobs: DataFrame, inputs: DataFrame, path: str = "path", row_id
         except AnalysisException as wrong:
             raise ValueError(f"a rule does not fit the datasets: {rule}") from wrong
 
-    job = F.struct(*[c for c in jobs.columns if c != "input_path"]).alias("_job")
+    # Every row carries its job through the ranking, so paths stay behind.
+    job = F.struct(*[c for c in jobs.columns if not c.endswith(("_path", "_path_a", "_path_b"))]).alias("_job")
     rows = inputs.withColumn("_print", row_fingerprint_col(inputs, data)).join(
         jobs.select(F.col("input_path").alias(path), job), path
     )
@@ -97,7 +98,8 @@ def labelled_rows(jobs: DataFrame, inputs: DataFrame, path: str = "path", row_id
 
     layered = method.isin("percent_layered", "percent_layered_random")
     stratum = F.when(layered, _by_name(fields, lambda n: column(n).cast("string")))
-    random_draw = F.when(method == "percent_layered_random", draw)
+    # A column of its own, or Spark would hash both rows again in each comparison of the sort.
+    drawn = rows.where(method.isin(*RANKED)).withColumn("_draw", F.when(method == "percent_layered_random", draw))
 
     def sorts(name: str) -> list[Column]:
         value = F.when((method == "sort_split") & (F.col("_job.field") == name), column(name))
@@ -107,8 +109,8 @@ def labelled_rows(jobs: DataFrame, inputs: DataFrame, path: str = "path", row_id
         ]
 
     ties = F.when(method.isin("percent_layered_random", "sort_split"), F.col("_print"))
-    order = [random_draw.asc(), *[s for name in fields for s in sorts(name)], ties.asc(), column(row_id).asc()]
-    ranked, _ = rank_within(rows.where(method.isin(*RANKED)), order, [F.col("_job.request_id"), stratum], rank_col="_rank", size_col="_size")
+    order = [F.col("_draw").asc(), *[s for name in fields for s in sorts(name)], ties.asc(), column(row_id).asc()]
+    ranked, _ = rank_within(drawn, order, [F.col("_job.request_id"), stratum], rank_col="_rank", size_col="_size")
     quota = F.floor(F.col("_size").cast("decimal(19,0)") * percent)
     # The layered split by position takes the last rows of a stratum, the others the first.
     is_a = F.when(method == "percent_layered", F.col("_rank") > F.col("_size") - quota).otherwise(F.col("_rank") <= quota)
