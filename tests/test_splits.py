@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import pathlib
+import urllib.parse
 
 import pytest
 from pyspark.sql import functions as F
 
+from cleave.config import shared_dir
 from cleave.operators import splits
 from cleave.operators.ranking import rank_within
 
@@ -167,3 +170,33 @@ def test_layered_random_ranks_few_rows(spark, monkeypatch, broadcast_rows):
     assert collections.Counter((r["id"], r["grp"]) for r in got if r["side"] == "a") == want
     assert collections.Counter((r["id"], r["grp"]) for r in got) == collections.Counter(rows)
     assert sum(ranked) < 600
+
+
+@pytest.mark.parametrize("order", [0, 1])
+@pytest.mark.parametrize("percent", [0, 0.003, 0.35, 0.6, 1])
+def test_sort_split_over_more_rows_than_are_sampled(spark, order, percent):
+    n = 30_000
+    # Null in a tenth of the rows, one value in a third of them.
+    score = F.when(F.col("id") % 10 == 0, None).when(F.col("id") % 3 == 0, 500).otherwise(F.col("id") * 7919 % 1000)
+    df = spark.range(0, n, 1, 6).withColumn("score", score)
+    out = splits.sort_split(df, percent, "score", order=order, tie_break=["id"]).collect()
+    rank = sorted(out, key=lambda r: ((r.score is not None, r.score or 0) if order else (r.score is None, -(r.score or 0)), r.id))
+    assert out == rank
+    assert [r.side for r in rank] == ["a"] * splits.quota(n, percent) + ["b"] * (n - splits.quota(n, percent))
+
+
+def test_exact_splits_do_not_store_the_sorted_table(spark):
+    df = spark.range(0, 40_000, 1, 4).select("id", (F.col("id") % 5).alias("layer"))
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    folder = pathlib.Path(urllib.parse.urlparse(spark.sparkContext.getCheckpointDir() or shared_dir(spark)).path)
+
+    def size():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    whole = size()
+    rank_within(df, [F.col("id").asc()])
+    whole, before, kept = size() - whole, size(), len(stored())
+    splits.sort_split(df, 0.35, "id", tie_break=["id"])
+    splits.percent_layered_random(df, 0.35, "layer", 10, key=F.col("id").cast("string"), in_order=True)
+    assert size() - before < whole / 4
+    assert len(stored()) <= kept
