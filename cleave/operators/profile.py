@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cleave.config import shared_dir
 from cleave.functions.hashing import column
 
 
@@ -56,12 +57,15 @@ def column_profile(df: DataFrame) -> DataFrame:
 def side_balance(labelled: DataFrame, names: Sequence[str], side_col: str = "side") -> DataFrame:
     """Per column and value: ``rows_a`` and ``rows_b`` that hold it, and their shares of either side.
 
-    Null is a value of its own.  The shares of a side without rows are null.
+    Null is a value of its own.  The shares of a side without rows are null.  The
+    labelled rows are read once: every row counts once in each column, so the sizes
+    of the sides are the sums of one column's counts.
     """
+    shared_dir(labelled.sparkSession)
     counts = cells(labelled, names, side_col).groupBy("position", "value").agg(
         F.count_if(F.col(side_col) == "a").alias("rows_a"), F.count_if(F.col(side_col) == "b").alias("rows_b")
-    )
-    sides = labelled.agg(*[F.count_if(F.col(side_col) == side).alias(side) for side in "ab"]).first()
+    ).checkpoint()
+    sides = counts.where("position = 1").agg(*[F.coalesce(F.sum(f"rows_{side}"), F.lit(0)).alias(side) for side in "ab"]).first()
 
     def share(side: str) -> Column:
         return (F.col(f"rows_{side}") / F.lit(sides[side]) if sides[side] else F.lit(None).cast("double")).alias(f"share_{side}")

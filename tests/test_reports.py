@@ -60,6 +60,19 @@ def test_a_side_without_rows_has_no_shares(spark):
     assert {tuple(r) for r in side_balance(df, ["c"]).collect()} == {("c", "x", 0, 1, None, 0.5), ("c", None, 0, 1, None, 0.5)}
 
 
+def test_balance_reads_the_labelled_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def side(i):
+        read.add(1)
+        return "ab"[i % 2]
+
+    df = spark.range(0, 100, 1, 4).select(F.lit("x").alias("c"), side("id").alias("side"))
+    assert [tuple(r) for r in side_balance(df, ["c"]).collect()] == [("c", "x", 50, 50, 1.0, 1.0)]
+    assert read.value == 100
+
+
 def test_rules_that_query_their_input(spark):
     df = spark.createDataFrame([("x", "1"), ("x", "0"), ("X", "0"), ("y ", " 1"), (None, "1"), ("z", None)], "id string, v string")
     rule = "id IN (SELECT DISTINCT id FROM loans WHERE v RLIKE '^1{1}$')"
