@@ -204,7 +204,7 @@ def credit_rule_split_distinct_rest(spark: SparkSession, root: str) -> DataFrame
 def credit_rule_split_past_defaulters(spark: SparkSession, root: str) -> DataFrame:
     """All applications of anyone who ever defaulted to A, so that no such applicant is on both sides; both sides written."""
     labelled = splits.rule_split(_credit(spark, root), PAST_DEFAULTERS_RULE, view="applications", judged_by=["id"])
-    return _written(spark, root, "rule_split_past_defaulters", labelled)
+    return _written(spark, root, "rule_split_past_defaulters", labelled, shuffled=True)
 
 
 def credit_sort_split_asc(spark: SparkSession, root: str) -> DataFrame:
@@ -289,7 +289,7 @@ def applicant_holdout_split(spark: SparkSession, root: str) -> DataFrame:
     """
     conv = imported(_credit(spark, root), CREDIT_SCHEMA)
     labelled = splits.percent_grouped(conv, 0.2, "id", F.count_if(F.expr(DEFAULTED)) > 0, SEED)
-    return _written(spark, root, "applicant_holdout_split", labelled)
+    return _written(spark, root, "applicant_holdout_split", labelled, shuffled=True)
 
 
 def harmonize_credit_categories(spark: SparkSession, root: str) -> DataFrame:

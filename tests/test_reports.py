@@ -73,6 +73,28 @@ def test_balance_reads_the_labelled_rows_once(spark):
     assert read.value == 100
 
 
+def test_joined_labels_are_computed_once_for_both_sides(spark, tmp_path, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(target):
+        read.add(1)
+        return target
+
+    # Made-up applications: every third applicant defaulted.
+    rows = spark.range(0, 90, 1, 4).select(F.col("id").cast("string").alias("id"), F.when(F.col("id") % 3 == 0, "1").otherwise("0").alias("Target"))
+    rows.write.parquet(f"{tmp_path}/loan_applications.parquet")
+    split = credit.splits.rule_split
+
+    def counted(*args, **kwargs):
+        return split(*args, **kwargs).withColumn("Target", seen("Target"))
+
+    monkeypatch.setattr(credit.splits, "rule_split", counted)
+    out = credit.credit_rule_split_past_defaulters(spark, str(tmp_path))
+    assert {r["side"]: r["count"] for r in out.groupBy("side").count().collect()} == {"a": 30, "b": 60}
+    assert read.value == 90
+
+
 def test_rules_that_query_their_input(spark):
     df = spark.createDataFrame([("x", "1"), ("x", "0"), ("X", "0"), ("y ", " 1"), (None, "1"), ("z", None)], "id string, v string")
     rule = "id IN (SELECT DISTINCT id FROM loans WHERE v RLIKE '^1{1}$')"
