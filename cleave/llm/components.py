@@ -4,8 +4,8 @@ Links are rewritten round by round until every node points straight at the
 smallest node of its component.  Each round aggregates links by node, combined
 within tasks first, and joins them to the result.  Hubs, the few nodes that hold
 a large share of all links, are joined by broadcast, so that their links stay
-spread over the tasks.  Rounds write to two folders in turn: only the last two
-stay on disk.
+spread over the tasks.  Rounds write to two folders in turn, and what is half done
+to a third, so that plans stay small: only the last two rounds stay on disk.
 """
 
 from __future__ import annotations
@@ -61,6 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if found == before or not found[0]:
             break
         before, turn = found, 1 - turn
-        rows = stored(_to_smaller(_to_smallest(rows, found[0]).distinct(), found[0]).distinct(), f"{path}/{turn}")
+        # Each half names its input many times over, so a plan of both would be many times as large for the driver.
+        half = stored(_to_smallest(rows, found[0]).distinct(), f"{path}/half")
+        rows = stored(_to_smaller(half, found[0]).distinct(), f"{path}/{turn}")
     nodes = rows.select("node", F.col("low").alias("component"))
     return nodes.unionByName(rows.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

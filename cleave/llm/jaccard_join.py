@@ -272,14 +272,18 @@ def similar_roots(sizes, sketches, first, second, percent: int, sets: list[np.nd
 def _in_tiles(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Members of each component of ``links``, dealt so that all pairs of like size meet in some group."""
     families = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("family"))
-    members = sets.join(families, "set")
-    counts = members.groupBy("family").agg(F.count("*").alias("in_family"))
+    # Sets are dealt without their sketches, from a table written down, since it is counted twice.
+    members = stored(sets.select("set", "n").join(families, "set"), fresh_path(links.sparkSession, "members"))
+    # Only families of more than a tile are looked up, so these tables are small, and no family meets in one task.
+    large = members.groupBy("family").agg(F.count("*").alias("in_family")).filter(F.col("in_family") > TILE)
     size_class = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
     # In a large family a set meets only its own size class and the next.
-    classes = F.when(F.col("in_family") > TILE, F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0)))
-    classed = members.join(counts, "family").withColumn("class", F.explode(classes))
-    in_class = classed.groupBy("family", "class").agg(F.count("*").alias("members")).filter("members > 1")
-    return in_tile_pairs(classed.join(in_class, ["family", "class"]), F.col("members"), F.col("set"), TILE)
+    classes = F.when(F.col("in_family").isNotNull(), F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(0)))
+    classed = members.join(F.broadcast(large), "family", "left").withColumn("class", F.explode(classes))
+    in_class = classed.filter("in_family IS NOT NULL").groupBy("family", "class").agg(F.count("*").alias("members"))
+    sized = classed.join(F.broadcast(in_class), ["family", "class"], "left").filter("in_family IS NULL OR members > 1")
+    dealt = in_tile_pairs(sized, F.coalesce("members", F.lit(1)), F.col("set"), TILE)
+    return dealt.drop("n").join(sets, "set")
 
 
 def _roots_as_links(group: pd.DataFrame, percent: int, sets: list[np.ndarray] | None = None) -> pd.DataFrame:

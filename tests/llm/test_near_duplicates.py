@@ -12,6 +12,7 @@ import pytest
 
 from cleave.llm import components, embedding_dedup, jaccard_join, tiles
 from cleave.llm.components import connected_components
+from cleave.llm.frames import stored
 
 
 def smallest_reachable(nodes, links):
@@ -46,6 +47,18 @@ def test_components(spark, monkeypatch, hub):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_component_plans_stay_small(spark, monkeypatch):
+    joins = []
+
+    def counted(df, path):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return stored(df, path)
+
+    monkeypatch.setattr(components, "stored", counted)
+    connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")).count()
+    assert max(joins) <= 5, joins
+
+
 @pytest.mark.parametrize("words, percent, tile", [(4, 85, 2048), (5, 80, 2048), (3, 60, 4)])
 def test_similar_documents(spark, monkeypatch, words, percent, tile):
     monkeypatch.setattr(jaccard_join, "TILE", tile)
