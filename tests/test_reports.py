@@ -207,6 +207,25 @@ def test_waiting_uploads_are_loaded_once(spark, scratch):
     assert uploads.load_uploads(later.limit(0), lines, scratch).count() == 0
 
 
+def test_lines_are_parsed_as_often_for_many_widths(spark, scratch):
+    def reads(widths):
+        read = spark.sparkContext.accumulator(0)
+
+        @F.udf("string")
+        def seen(line):
+            read.add(1)
+            return line
+
+        rows = [(f"f{w}", 1, "a" + ",a" * w) for w in range(widths)]
+        lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+        files = lines.select("file_name", F.lit("UPLOADED").alias("status"))
+        loaded = uploads.load_uploads(files, lines.withColumn("line", seen("line")), f"{scratch}/{widths}")
+        assert loaded.count() == widths
+        return read.value / widths
+
+    assert reads(6) == reads(2)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_stored_uploads_load_with_their_counts(spark, scale):
     root = tables(scale)
