@@ -57,6 +57,16 @@ def test_rule_split_distinct_rest(spark, edge):
     assert literal.where("side = 'a'").count() == 3
 
 
+def test_distinct_rest_of_copies_and_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(splits, "DISTINCT_ROWS", 100)
+    rows = [(i % 900, None if i % 7 == 0 else 0.5) for i in range(1800)] + [(5, -0.0)] * 700 + [(5, 0.0)] * 700 + [(None, None)] * 600
+    df = spark.createDataFrame(rows, "n int, x double").repartition(5)
+    rest = splits.rule_split(df, "n < 0", distinct_rest=True).drop("side")
+    assert sorted(map(str, rest.collect())) == sorted(map(str, df.distinct().collect()))
+    # Rows are dealt to as many tasks as they need before any task gathers distinct ones.
+    assert "REPARTITION_BY_NUM, " in rest._jdf.queryExecution().toString()
+
+
 def test_quota_is_exact_decimal(spark):
     df = spark.range(100).repartition(5)
     assert splits.percent_split(df, 0.29, ["id"]).where("side = 'a'").count() == 29
