@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cleave.config import fresh_names, shared_dir
 from cleave.functions.hashing import column
+from cleave.operators.ranking import BROADCAST_ROWS
+from cleave.sources.parquet import parquet_sink
 
 HISTORY_COLUMNS = ("previous_rows", "previous_events", "days_since_previous")
 
@@ -43,9 +46,15 @@ def with_history(df: DataFrame, subject: str, date: str, event: Column, names: S
         F.sum(events).over(earlier).alias(happened),
         F.date_diff(F.col(on), F.lag(on).over(in_order)).alias(days),
     ).where(F.col(before) > 0)
-    # Written down, because Spark splits the hot side of a join only if neither side is still to be grouped.
-    shared_dir(df.sparkSession)
-    joined = df.join(history.checkpoint(), (column(subject) == F.col(of)) & (column(date) == F.col(on)), "left")
+    # Written down, because Spark splits the hot side of a join only if neither side is still to be grouped;
+    # as a table, which takes a fraction of a checkpoint's bytes.
+    path = f"{shared_dir(df.sparkSession)}/history-{uuid.uuid4().hex[:12]}"
+    parquet_sink(history, path)
+    known = df.sparkSession.read.schema(history.schema).parquet(path)
+    if known.count() > BROADCAST_ROWS:
+        # Looked up by hash, since sorting would spill the whole rows; the history has one narrow row per subject and day.
+        known = known.hint("shuffle_hash")
+    joined = df.join(known, (column(subject) == F.col(of)) & (column(date) == F.col(on)), "left")
     return joined.select(
         *[column(c) for c in df.columns],
         F.when(dated, F.coalesce(F.col(before), F.lit(0))).alias(names[0]),

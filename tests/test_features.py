@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cleave.operators import history
 from cleave.operators.categories import harmonize
 from cleave.operators.history import with_history
 from cleave.operators.splits import percent_grouped
@@ -25,6 +26,16 @@ def test_history_sees_earlier_days_only(spark):
         with_history(df.withColumn("previous_rows", F.lit(1)), "who", "on.day", F.col("hit") == 1)
 
 
+def test_long_history_is_joined_without_sorting(spark, monkeypatch):
+    df = spark.createDataFrame([(f"p{i % 9}", DAY[i % 5], i % 2) for i in range(90)], "who string, day date, hit int")
+    short = with_history(df, "who", "day", F.col("hit") == 1)
+    monkeypatch.setattr(history, "BROADCAST_ROWS", 3)
+    long = with_history(df, "who", "day", F.col("hit") == 1)
+    assert sorted(map(str, long.collect())) == sorted(map(str, short.collect()))
+    plan = long._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_groups_stay_whole(spark):
     rows = [(f"g{i % 40}", i % 40 < 15 and i >= 40) for i in range(120)] + [("g0", True)] * 50 + [(None, True)] * 9
     df = spark.createDataFrame(rows, "g string, bad boolean")
