@@ -250,20 +250,24 @@ def split_method_counts(spark: SparkSession, root: str) -> DataFrame:
 # Import, then split
 
 
-def _imported_test_and_train(spark: SparkSession, root: str) -> DataFrame:
+def _imported_test_and_train(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The imported table with an exact 20% of each Target value on side A, picked by the raw row's fingerprint.
 
-    With that key the draw does not depend on how values were converted.
+    With that key the draw does not depend on how values were converted.  The import
+    is written for job ``name`` first: the split reads its input several times, and
+    would convert and fingerprint every row each time.
     """
     raw = _credit(spark, root)
     key = "__raw_fingerprint"
-    conv = imported(raw.withColumn(key, row_fingerprint_col(raw)), CREDIT_SCHEMA + ((key, "string"),))
-    return splits.percent_layered_random(conv, 0.2, "Target", SEED, key=F.col(key)).drop(key)
+    dest = job_dir(spark, name, root) + "/imported"
+    import_job(raw.withColumn(key, row_fingerprint_col(raw)), CREDIT_SCHEMA + ((key, "string"),), dest)
+    return splits.percent_layered_random(spark.read.parquet(dest), 0.2, "Target", SEED, key=F.col(key)).drop(key)
 
 
 def import_then_layered_split(spark: SparkSession, root: str) -> DataFrame:
     """Import, then write a 20% test (A) and an 80% train dataset (B), stratified by Target with exact quotas."""
-    return _written(spark, root, "import_then_layered_split", _imported_test_and_train(spark, root))
+    name = "import_then_layered_split"
+    return _written(spark, root, name, _imported_test_and_train(spark, root, name))
 
 
 def imported_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -273,7 +277,7 @@ def imported_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def split_balance_report(spark: SparkSession, root: str) -> DataFrame:
     """How often each category value occurs in the test and in the train dataset."""
-    return side_balance(_imported_test_and_train(spark, root), CATEGORIES)
+    return side_balance(_imported_test_and_train(spark, root, "split_balance_report"), CATEGORIES)
 
 
 def applicant_history_features(spark: SparkSession, root: str) -> DataFrame:

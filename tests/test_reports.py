@@ -36,6 +36,11 @@ def test_profile_of_odd_tables(spark):
     assert [tuple(r)[3:] for r in column_profile(df.limit(0)).collect()] == [(0, 0, 0)] * 2
 
 
+def test_split_after_import_reads_the_imported_rows(spark):
+    labelled = credit._imported_test_and_train(spark, tables("sf0.001"), "import_once")
+    assert all("/imported/" in f for f in labelled.inputFiles())
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_balance_of_the_sides(spark, scale):
     rel = duck(scale).sql(credit.IMPORT_THEN_LAYERED_SPLIT_SQL)
