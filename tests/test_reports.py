@@ -36,8 +36,11 @@ def test_profile_of_odd_tables(spark):
     assert [tuple(r)[3:] for r in column_profile(df.limit(0)).collect()] == [(0, 0, 0)] * 2
 
 
-def test_split_after_import_reads_the_imported_rows(spark):
-    labelled = credit._imported_test_and_train(spark, tables("sf0.001"), "import_once")
+def test_split_after_import_reads_the_imported_rows(spark, scratch):
+    rows = spark.range(20).select(*[F.col("id").cast("string").alias(name) for name, _ in credit.CREDIT_SCHEMA])
+    rows.write.parquet(f"{scratch}/loan_applications.parquet")
+    labelled = credit._imported_test_and_train(spark, scratch, "import_once")
+    assert labelled.count() == 20
     assert all("/imported/" in f for f in labelled.inputFiles())
 
 
