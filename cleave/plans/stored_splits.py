@@ -11,8 +11,15 @@ as a whole is replaced by every run.
 from __future__ import annotations
 
 import contextlib
+import os
+import re
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,11 +124,63 @@ def labelled_rows(jobs: DataFrame, inputs: DataFrame, path: str = "path", row_id
     return ranked.select(*out, side(is_a)).unionByName(judged)
 
 
+def _side_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write rows that are sorted by ``KEYS``, one file for each side; yield the number of rows of each piece."""
+    task = TaskContext.get()
+    name, attempt = f"part-{task.partitionId():05d}.parquet", task.taskAttemptId()
+    side, writer, unfinished = None, None, ""
+
+    def finish() -> None:
+        # Readers skip names with a dot in front, and a repeated task replaces the file of the first.
+        if writer is not None:
+            writer.close()
+            os.replace(unfinished, f"{side}/{name}")
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        data = batch.select([c for c in batch.schema.names if c not in KEYS])
+        runs = pc.run_end_encode(pc.binary_join_element_wise(batch["request_id"].cast("string"), batch["side"].cast("string"), "/side="))
+        start = 0
+        for key, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            path = f"{folder}/request_id={key}"
+            if path != side:
+                finish()
+                os.makedirs(path, exist_ok=True)
+                side, unfinished = path, f"{path}/.{name}.{attempt}"
+                writer = pq.ParquetWriter(unfinished, data.schema, store_schema=False)
+            writer.write_batch(data.slice(start, end - start))
+            start = end
+        yield pa.RecordBatch.from_pydict({"num_row": pa.array([batch.num_rows], pa.int64())})
+    finish()
+
+
+def write_job_sides(labelled: DataFrame, dest: str) -> None:
+    """Write each side of each job as a Parquet dataset below ``dest``, which is replaced whole.
+
+    Most sides are small, so that opening files takes longer than filling them.
+    Without its native library, Hadoop starts a process for every file and folder
+    that it makes on a mounted disk; there, tasks write the files themselves.  A
+    run that is stopped leaves the sides it has finished, until the next replaces them.
+    """
+    # Rows of a job are gathered into few files, but a large side keeps several tasks.
+    gathered = labelled.hint("rebalance", *KEYS)
+    if not dest.startswith("file:"):
+        parquet_sink(gathered, dest, partition_by=KEYS)
+        return
+    # This empties the folder; the mark of a complete dataset follows at the end.
+    none = labelled.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    none.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(*KEYS).parquet(dest)
+    folder = re.sub("^file:/+", "/", dest)
+    written = gathered.sortWithinPartitions(*KEYS).mapInArrow(lambda batches: _side_files(batches, folder), "num_row long")
+    written.write.format("noop").mode("overwrite").save()
+    Path(folder, "_SUCCESS").touch()
+
+
 def run_stored_splits(requests: DataFrame, inputs: DataFrame, dest: str) -> DataFrame:
     """Run all valid jobs and write their sides below ``dest``; return the rows written."""
     labelled = labelled_rows(split_jobs(requests), inputs)
-    # Rows of a job are gathered into few files, but a large side keeps several tasks.
-    parquet_sink(labelled.hint("rebalance", *KEYS), dest, partition_by=KEYS)
+    write_job_sides(labelled, dest)
     return requests.sparkSession.read.schema(labelled.schema).parquet(dest)
 
 

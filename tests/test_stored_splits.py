@@ -7,6 +7,7 @@ import hashlib
 import json
 import re
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -94,3 +95,16 @@ def test_specs_that_do_not_fit_are_refused(spark):
         requests = spark.createDataFrame([(1, json.dumps({method: base | extra}))], "request_id long, config string")
         with pytest.raises(ValueError):
             stored_splits.labelled_rows(stored_splits.split_jobs(requests), inputs)
+
+
+def test_small_sides_are_written_without_files_beside_them(spark, scratch):
+    schema = "request_id long, side string, row_id long, amount decimal(12,2), text string"
+    rows = [(i % 40, "ab"[i % 3 == 0], i, Decimal(i) / 4 if i % 5 else None, None if i % 7 == 0 else f"é{i}") for i in range(25_000)]
+    rows += [(40, "a", i, None, "x") for i in range(25_000)]
+    for part in (rows, rows[5:]):
+        stored_splits.write_job_sides(spark.createDataFrame(part, schema).repartition(3), f"file:{scratch}/out")
+        written = spark.read.schema(schema).parquet(f"{scratch}/out").select("request_id", "side", "row_id", "amount", "text")
+        assert collections.Counter(map(tuple, written.collect())) == collections.Counter(part)
+    files = [f for f in Path(scratch, "out").rglob("*") if f.is_file() and f.parent.name.startswith("side=")]
+    assert len(files) >= 81 and all(f.name.startswith("part-") for f in files)
+    assert Path(scratch, "out", "_SUCCESS").exists()
