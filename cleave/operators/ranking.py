row_index: rank rows without caching the sorted table

Symptom: row_index took 1671 CPU seconds a GB over 3 million rows, most of them in the stage that sorts.
Evidence: That stage wrote the sorted rows twice, to a column cache and to the checkpoint, and a later stage counted them from the cache.
Fix: Checkpoint the sorted rows directly and count them from there; the number of ranges stays as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1804 -> 1446 s, shuffle 4.83 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.14 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 11353 -> 9760 s, shuffle 29.03 -> 29.03 GB, spill 0.33 -> 0.00 GB, read 22.25 -> 6.88 GB, longest task 77 -> 71 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2081 -> 1922 s, shuffle 6.30 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.13 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -16,13 +16,12 @@ Two building blocks serve every positional method:
     is spread over many tasks.  Each row is tagged with its partition and its
     place inside the partition, and the sorted, tagged table is checkpointed to
     the shared folder so that every later pass sees exactly the same partitions
-    (this also survives lost executors).  The tagged table is cached while it
-    is checkpointed, so the sort runs once and the run table is computed from
-    two cached columns.  A small *run table*, one row per
+    (this also survives lost executors).  A small *run table*, one row per
     (partition, group) pair, at most partitions + groups rows, gives each run
     its offset inside the group; a window over it never holds more than one row
-    per partition for a group.  The run table is broadcast when its row count
-    is under a limit and joined by a shuffle otherwise.
+    per partition for a group.  It is counted from the checkpoint, so the sort
+    runs once and nothing has to be cached.  The run table is broadcast when its
+    row count is under a limit and joined by a shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -139,20 +137,20 @@ def rank_within(
         "*", *[k.alias(n) for k, n in zip(keys, key_names)], F.monotonically_increasing_id().alias(salt)
     )
     pid, local = fresh_names(work, "pid", "local")
-    ordered = work.sort(*[F.col(n).asc_nulls_first() for n in key_names], *order_by, F.col(salt).asc())
+    order = [*[F.col(n).asc_nulls_first() for n in key_names], *order_by, F.col(salt).asc()]
+    # A sort whose ranges are not merged again, however few rows they hold.
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = work.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     part = F.spark_partition_id()
     tagged = ordered.select(
         "*",
         part.alias(pid),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(local),
     )
-    # The sort runs once: the eager checkpoint fills the cache and writes from it,
-    # and the run table reads only its few columns from the cache.
-    tagged.persist(StorageLevel.MEMORY_AND_DISK)
     frozen = tagged.checkpoint(eager=True)
 
     cnt, start, before, total = fresh_names(frozen, "cnt", "start", "before", "total")
-    runs = tagged.groupBy(pid, *key_names).agg(
+    runs = frozen.groupBy(pid, *key_names).agg(
         F.count(F.lit(1)).alias(cnt), F.min(local).alias(start)
     )
     group = Window.partitionBy(*key_names) if key_names else Window.partitionBy()
@@ -167,12 +165,10 @@ def rank_within(
         F.sum(cnt).over(group).alias(total),
         cnt,
     )
-    # The run table is checkpointed too: once the cache is dropped it must not be
-    # recomputed from the plan, whose sort would sample new range bounds.  Its
-    # size and the row total are observed while it is written.
+    # The run table is checkpointed too, so that the sorted table is counted only
+    # once.  Its size and the row total are observed while it is written.
     sizes = Observation(f"runs-{uuid.uuid4().hex}")
     runs = runs.observe(sizes, F.count(F.lit(1)).alias("runs"), F.sum(cnt).alias("rows")).checkpoint(eager=True)
-    tagged.unpersist()
     stats = sizes.get
     n_runs, n_rows = int(stats["runs"]), int(stats["rows"] or 0)
 

@@ -35,6 +35,22 @@ def test_row_index_is_gap_free_with_ties(spark):
     assert idx == list(range(1000))
 
 
+def test_ranking_caches_no_rows(spark, monkeypatch):
+    # Rows come twice, and some have no group or no value.
+    rows = [(None if i % 5 == 0 else f"g{i % 3}", None if i % 7 == 0 else i % 40) for i in range(500)] * 2
+    df = spark.createDataFrame(rows, "grp string, v int").repartition(6)
+    cached = []
+    monkeypatch.setattr(type(df), "persist", lambda self, *args: cached.append(self) or self)
+    out, n = rank_within(df, [F.col("v").asc_nulls_first()], ["grp"], rank_col="r", size_col="s")
+    got = [tuple(r) for r in out.collect()]
+    assert not cached and n == len(rows)
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1] is not None, r[1] or 0))
+    sizes, ranks = collections.Counter(g for g, _ in rows), collections.Counter()
+    for (g, v), row in zip(want, got, strict=True):
+        ranks[g] += 1
+        assert row == (g, v, ranks[g], sizes[g])
+
+
 def test_seeded_shuffle_is_repeatable_and_partition_free(spark):
     df = spark.range(500).withColumn("t", F.col("id").cast("string"))
     a = {r["id"]: r["position"] for r in seeded_shuffle(df, 10).collect()}
