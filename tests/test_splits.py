@@ -195,6 +195,19 @@ def test_sort_split_over_more_rows_than_are_sampled(spark, order, percent):
     assert [r.side for r in rank] == ["a"] * splits.quota(n, percent) + ["b"] * (n - splits.quota(n, percent))
 
 
+def test_few_ranked_rows_add_few_partitions_to_a_sorted_split(spark, monkeypatch):
+    # Rows come twice, and some have no layer or no key.
+    number = F.col("id") % 5000
+    df = spark.range(0, 10_000, 1, 4).select(F.when(number % 9 > 0, number).alias("n"), F.when(number % 7 > 0, number % 3).alias("layer"))
+    sorted_parts, in_order = [], splits._in_order
+    monkeypatch.setattr(splits, "_in_order", lambda labelled, order: sorted_parts.append(labelled.rdd.getNumPartitions()) or in_order(labelled, order))
+    out = splits.percent_layered_random(df, 0.35, "layer", 10, in_order=True).collect()
+    sizes = collections.Counter(r.layer for r in out)
+    assert collections.Counter(r.layer for r in out if r.side == "a") == {k: splits.quota(n, 0.35) for k, n in sizes.items()}
+    assert collections.Counter((r.n, r.layer) for r in out) == collections.Counter(map(tuple, df.collect()))
+    assert sorted_parts == [5]
+
+
 def test_exact_splits_do_not_store_the_sorted_table(spark):
     df = spark.range(0, 40_000, 1, 4).select("id", (F.col("id") % 5).alias("layer"))
     stored = spark.sparkContext._jsc.getPersistentRDDs
